@@ -48,6 +48,11 @@ def payload(value: Column | str, fields: Sequence[str]) -> Column:
     )
 
 
+def payload_time(text: Column | str) -> Column:
+    """A payload time field read exactly as ``yyyy-MM-dd HH:mm:ss`` at UTC+8, else null."""
+    return parse_local_time(text, PAYLOAD_TIME_PATTERN, PAYLOAD_OFFSET)
+
+
 def decode_messages(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ENVELOPE) -> DataFrame:
     """Envelope columns ``keep`` plus one text column per declared payload field."""
     p = payload("value", fields)
