@@ -34,16 +34,16 @@ def space_words(text: Column | str) -> Column:
 def jvm_split(text: Column | str, pattern: str) -> Column:
     """Split like ``java.lang.String.split``: trailing empty pieces dropped, a leading one kept.
 
-    An empty text gives one empty piece, as on the JVM.
+    An empty text gives one empty piece, and a text of separators only gives
+    no pieces, as on the JVM.
     """
-    parts = F.split(col_of(text), pattern)
-    # Drop the run of empty strings at the end, keeping at least one element.
-    rev = F.reverse(parts)
-    keep = F.size(parts) - F.coalesce(
-        F.array_position(F.transform(rev, lambda w: w != F.lit("")), F.lit(True)) - 1,
-        F.size(parts),
+    t = col_of(text)
+    parts = F.split(t, pattern)
+    first_kept = F.array_position(F.transform(F.reverse(parts), lambda w: w != F.lit("")), F.lit(True))
+    trailing = F.when(first_kept == 0, F.size(parts)).otherwise(first_kept - 1)
+    return F.when(t == F.lit(""), F.array(F.lit(""))).otherwise(
+        F.slice(parts, 1, (F.size(parts) - trailing).cast("int"))
     )
-    return F.when(keep <= 0, F.array(F.lit(""))).otherwise(F.slice(parts, 1, F.greatest(keep, F.lit(1))))
 
 
 def tokenize(
