@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Collected timestamps are naive datetimes in the process zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession

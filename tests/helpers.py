@@ -1,14 +1,14 @@
 import datetime as dt
 
-UTC = dt.timezone.utc
 
-
-def ts(seconds: float, base: dt.datetime = dt.datetime(2025, 3, 3, tzinfo=UTC)) -> dt.datetime:
+def ts(seconds: float, base: dt.datetime = dt.datetime(2025, 3, 3)) -> dt.datetime:
+    """A naive UTC instant ``seconds`` after ``base`` (tests run with the process zone at UTC)."""
     return base + dt.timedelta(seconds=seconds)
 
 
 def epoch(seconds: float) -> dt.datetime:
-    return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=seconds)
+    """A naive UTC instant ``seconds`` after the Unix epoch."""
+    return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
 
 
 def rows(df, *cols):
