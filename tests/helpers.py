@@ -11,6 +11,11 @@ def epoch(seconds: float) -> dt.datetime:
     return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
 
 
+def _key(row):
+    return tuple((v is not None, v if v is not None else 0) for v in row)
+
+
 def rows(df, *cols):
+    """Collected rows as sorted tuples; nulls sort first."""
     sel = df.select(*cols) if cols else df
-    return sorted(tuple(r) for r in sel.collect())
+    return sorted((tuple(r) for r in sel.collect()), key=_key)

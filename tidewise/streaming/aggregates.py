@@ -25,6 +25,9 @@ def windowed_counts(
     """Row counts per window and key; with ``delay`` the state of closed windows is dropped.
 
     Run it in update mode to emit only the counts that changed in a trigger.
+    Spark drops a late row when its window ended at or before the watermark
+    of the previous micro-batch, so the live filter trails the per-row rule
+    of :func:`tidewise.operators.lateness.window_end_late` by one batch.
     """
     s = stream.withWatermark(ts, delay) if delay else stream
     return _flat(s.groupBy(window_col(ts, size).alias("_w"), *keys).agg(F.count(F.lit(1)).alias("count")), keys)
