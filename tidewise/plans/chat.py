@@ -114,13 +114,14 @@ def word_window_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Counts occurrences: starts at 0, adds 1 per row, merges partial counts by addition.
-OCCURRENCES = Accumulator(zero=F.lit(0).cast("bigint"), add=F.lit(1).cast("bigint"), merge="sum")
+def occurrences() -> Accumulator:
+    """Counts occurrences: starts at 0, adds 1 per row, merges partial counts by addition."""
+    return Accumulator(zero=F.lit(0).cast("bigint"), add=F.lit(1).cast("bigint"), merge="sum")
 
 
 def word_window_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's occurrences counted with an accumulator in 15 s windows sliding by 5 s."""
-    return window_aggregate(words(read_chat(spark, tables_dir)), "ts", TUMBLE, OCCURRENCES, ["word"], SLIDE, "count")
+    return window_aggregate(words(read_chat(spark, tables_dir)), "ts", TUMBLE, occurrences(), ["word"], SLIDE, "count")
 
 
 def word_window_apply_text(spark: SparkSession, tables_dir: str) -> DataFrame:
