@@ -10,7 +10,7 @@ from tidewise.functions.times import local_date
 from tidewise.operators.joins import STRATEGY_HINTS, equi_join, outer_join_with_defaults, strategy_used
 from tidewise.sources.jdbc import JdbcSource, read_ranges
 from tidewise.sources.messages import app_events, payload_time, valid_browses, valid_clicks
-from tidewise.sources.tables import read_table
+from tidewise.sources.tables import read_table, spread
 
 MEMBER_COLUMNS = ["user_id", "login", "name", "age", "phone", "address", "city", "interests", "updated_at"]
 CONTACT_FIELDS = ["name", "age", "phone"]
@@ -194,8 +194,8 @@ def member_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = ["kpart", "koffset", "kts", "value"]
     return activity_daily(
         read_members(spark, tables_dir, ["user_id", "login", "city"]),
-        read_table(spark, tables_dir, "browse_msgs", topic),
-        read_table(spark, tables_dir, "click_msgs", topic),
-        read_table(spark, tables_dir, "event_msgs", topic),
+        spread(read_table(spark, tables_dir, "browse_msgs", topic)),
+        spread(read_table(spark, tables_dir, "click_msgs", topic)),
+        spread(read_table(spark, tables_dir, "event_msgs", topic)),
         read_table(spark, tables_dir, "order_stream", ["user_id", "dt"]),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewise.functions.times import parse_local_time
+from tidewise.sources.messages import evaluate_once
 
 TICK_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 POST_TIME_PATTERN = "yyyyMMdd HH:mm:ss"
@@ -44,13 +45,14 @@ def parse_ticks(df: DataFrame, prefix: str) -> DataFrame:
     ``value`` is kept for quarantine.
     """
     t_text, t, code, price = tick_fields("value")
-    return df.select(
-        "line_no",
+    fields = F.struct(
         t_text.alias(f"{prefix}_time_text"),
         t.alias(f"{prefix}_time"),
         code.alias(f"{prefix}_code"),
         price.alias(f"{prefix}_value"),
-        "value",
+    )
+    return evaluate_once(df, ["line_no", "value"], fields).select(
+        "line_no", f"{prefix}_time_text", f"{prefix}_time", f"{prefix}_code", f"{prefix}_value", "value"
     )
 
 
@@ -69,10 +71,9 @@ def split_ticks(df: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
 
 def timed_ticks(df: DataFrame, prefix: str) -> DataFrame:
     """Lines whose time parses, whatever their price: ``line_no``, time and code."""
-    t_text, t, code, _ = tick_fields("value")
-    return df.select(
-        "line_no", t.alias(f"{prefix}_time"), code.alias(f"{prefix}_code")
-    ).where(F.col(f"{prefix}_time").isNotNull())
+    _, t, code, _ = tick_fields("value")
+    fields = F.struct(t.alias(f"{prefix}_time"), code.alias(f"{prefix}_code"))
+    return evaluate_once(df, ["line_no"], fields).where(F.col(f"{prefix}_time").isNotNull())
 
 
 def post_fields(body: Column | str) -> tuple[Column, Column]:

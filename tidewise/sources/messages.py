@@ -48,6 +48,19 @@ def payload(value: Column | str, fields: Sequence[str]) -> Column:
     )
 
 
+def evaluate_once(df: DataFrame, keep: Sequence[str], fields: Column) -> DataFrame:
+    """``keep`` columns plus the fields of the struct ``fields``, computed once per row.
+
+    The optimizer copies a projected expression into every later filter and
+    projection that reads it, so a payload decode read by a null filter and
+    by the output would be parsed several times per row. Expanding the
+    struct through a generator (``inline`` of a one-element array) computes
+    it once; later operators read the generator's output columns. A null
+    struct still yields one row, of nulls, so no record is lost.
+    """
+    return df.select(*keep, F.inline(F.array(fields)))
+
+
 def payload_time(text: Column | str) -> Column:
     """A payload time field read exactly as ``yyyy-MM-dd HH:mm:ss`` at UTC+8, else null."""
     return parse_local_time(text, PAYLOAD_TIME_PATTERN, PAYLOAD_OFFSET)
@@ -55,8 +68,7 @@ def payload_time(text: Column | str) -> Column:
 
 def decode_messages(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ENVELOPE) -> DataFrame:
     """Envelope columns ``keep`` plus one text column per declared payload field."""
-    p = payload("value", fields)
-    return df.select(*keep, *[p.getField(f).alias(f) for f in fields])
+    return evaluate_once(df, keep, payload("value", fields))
 
 
 def decode_timed(
@@ -70,11 +82,11 @@ def decode_timed(
     offset: str = PAYLOAD_OFFSET,
 ) -> DataFrame:
     """Decode a user and a local time field, keeping every record and its raw ``value``."""
-    p = payload("value", [time_field, user_field])
-    return df.select(
+    fields = evaluate_once(df, [*keep, "value"], payload("value", [time_field, user_field]))
+    return fields.select(
         *keep,
-        p.getField(user_field).alias(user_col),
-        parse_local_time(p.getField(time_field), pattern, offset).alias(ts_col),
+        F.col(user_field).alias(user_col),
+        parse_local_time(F.col(time_field), pattern, offset).alias(ts_col),
         "value",
     )
 
