@@ -40,13 +40,20 @@ def pivot_discovered(
     agg: str = "sum",
     fill: object | None = None,
 ) -> DataFrame:
-    """Long to wide over the distinct values found in ``pivot_col`` (one extra job finds them)."""
+    """Long to wide over the distinct values found in ``pivot_col`` (one extra job finds them).
+
+    Values that differ only in case give column names a case-insensitive
+    session cannot tell apart, so the gaps are filled under positional
+    temporary names and the value names restored afterwards.
+    """
     fn = getattr(F, agg)
     wide = df.groupBy(*group_cols).pivot(pivot_col).agg(fn(value_col))
     if fill is None:
         return wide
-    generated = [c for c in wide.columns if c not in group_cols]
-    return wide.fillna(fill, subset=generated)
+    names = wide.columns
+    temp = [f"_pivot_{i}" for i in range(len(names))]
+    generated = temp[len(group_cols):]
+    return wide.toDF(*temp).fillna(fill, subset=generated).toDF(*names)
 
 
 def conditional_pivot(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.operators.joins import grid
-from tidewise.operators.reshape import pack_pairs, pivot_listed, unpack_pairs, unpivot_where
+from tidewise.operators.reshape import pack_pairs, pivot_discovered, pivot_listed, unpack_pairs, unpivot_where
 from tidewise.sinks.files import write_partitions
 from tidewise.sources.tables import read_table
 
@@ -46,6 +46,16 @@ def income_pivot_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_income(read_ledger(spark, tables_dir))
 
 
+def income_pivot_discovered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly income per project over every project value found in the ledger; gaps become -1.
+
+    Unlike the listed pivot, one extra job collects the distinct project
+    values first; they become the columns (sorted, compared exactly).
+    """
+    ledger = read_ledger(spark, tables_dir).select("month", "project", F.col("income").cast("bigint").alias("income"))
+    return pivot_discovered(ledger, ["month"], "project", "income", "sum", -1)
+
+
 def pivot_case_max(ledger: DataFrame, view: str = LEDGER_VIEW) -> DataFrame:
     """The ledger registered as view ``view`` and pivoted by SQL text with ``max(case ...)``."""
     ledger.createOrReplaceTempView(view)
