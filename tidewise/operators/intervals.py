@@ -9,10 +9,9 @@ side stays single, and each pair is found exactly once. A hot key is then
 spread over its time buckets, and adaptive execution can still split a
 bucket that is itself skewed.
 
-Which side is copied depends on the join type, so that a preserved side is
-never duplicated: for a left join the right side is copied, for a right
-join the left side, and a full join is a left join plus the right rows that
-found no partner (a left-anti join in the mirror direction).
+Pairs come from an inner join; a preserved side's unmatched rows come from
+an anti join against the other side's distinct ``(key, time)`` points, with
+the copies placed so that the preserved side itself is never duplicated.
 """
 
 from __future__ import annotations
@@ -80,6 +79,12 @@ def interval_join(
     ``right`` or ``full``; unmatched rows of a preserved side appear once,
     with the other side's columns null. Rows with a null key or time never
     pair. The result has the left columns, then the right columns.
+
+    Pairs always come from an inner join, whose skewed partitions adaptive
+    execution can split on either side. Unmatched rows come from an anti
+    join against the other side reduced to its distinct ``(key, time)``
+    points, so a hot key stuck at one instant (a burst of stale copies)
+    costs one row there.
     """
     lower_us, upper_us = duration_micros(lower), duration_micros(upper)
     if upper_us < lower_us:
@@ -87,7 +92,10 @@ def interval_join(
     width = duration_micros(bucket_width) if bucket_width else max(upper_us - lower_us, MICROS_PER_SECOND)
     pairs = _pairs(on)
     how = {"left_outer": "left", "right_outer": "right", "outer": "full", "full_outer": "full"}.get(how, how)
-    out_cols = [F.col(c) for c in left.columns] + [F.col(c) for c in right.columns]
+    if how not in ("inner", "left", "right", "full"):
+        raise ValueError(f"unsupported join type {how!r}")
+    lkeys = [lk for lk, _ in pairs]
+    rkeys = [rk for _, rk in pairs]
 
     def keyed(lf: DataFrame, rf: DataFrame) -> Column:
         cond = lf[_LB] == rf[_RB]
@@ -95,39 +103,31 @@ def interval_join(
             cond = cond & (lf[lk] == rf[rk])
         return cond & _range_cond(lf, rf, left_ts, right_ts, lower_us, upper_us, lower_inclusive, upper_inclusive)
 
-    def copied_left() -> DataFrame:
-        # right row r can pair with left l when r - upper <= l <= r - lower; the
-        # left copies are placed in the right buckets their range touches.
-        return left.withColumn(_LB, _copies(left_ts, width, lower_us, upper_us))
-
-    def single_left() -> DataFrame:
-        return left.withColumn(_LB, _bucket(left_ts, width))
-
-    def copied_right() -> DataFrame:
-        return right.withColumn(_RB, _copies(right_ts, width, -upper_us, -lower_us))
-
-    def single_right() -> DataFrame:
-        return right.withColumn(_RB, _bucket(right_ts, width))
-
-    if how == "inner":
-        lf, rf = copied_left(), single_right()
-        return lf.join(rf, keyed(lf, rf), "inner").select(*out_cols)
-    if how == "left":
-        lf, rf = single_left(), copied_right()
-        return lf.join(rf, keyed(lf, rf), "left").select(*out_cols)
-    if how == "right":
-        lf, rf = copied_left(), single_right()
-        return lf.join(rf, keyed(lf, rf), "right").select(*out_cols)
-    if how == "full":
-        lf, rf = single_left(), copied_right()
-        matched_and_left = lf.join(rf, keyed(lf, rf), "left").select(*out_cols)
-        lf2, rf2 = copied_left(), single_right()
-        lone_right = rf2.join(lf2, keyed(lf2, rf2), "left_anti").select(
+    # A left row's range touches at most two right buckets: copy it into both.
+    lf = left.withColumn(_LB, _copies(left_ts, width, lower_us, upper_us))
+    rf = right.withColumn(_RB, _bucket(right_ts, width))
+    result = lf.join(rf, keyed(lf, rf), "inner").select(
+        *[lf[c] for c in left.columns], *[rf[c] for c in right.columns]
+    )
+    if how in ("left", "full"):
+        points = right.select(*rkeys, right_ts).distinct()
+        rp = points.withColumn(_RB, _copies(right_ts, width, -upper_us, -lower_us))
+        ls = left.withColumn(_LB, _bucket(left_ts, width))
+        lone = ls.join(rp, keyed(ls, rp), "left_anti").select(
+            *[ls[c] for c in left.columns],
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
+        )
+        result = result.unionByName(lone)
+    if how in ("right", "full"):
+        points = left.select(*lkeys, left_ts).distinct()
+        lp = points.withColumn(_LB, _copies(left_ts, width, lower_us, upper_us))
+        rs = right.withColumn(_RB, _bucket(right_ts, width))
+        lone = rs.join(lp, keyed(lp, rs), "left_anti").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields],
-            *[F.col(c) for c in right.columns],
+            *[rs[c] for c in right.columns],
         )
-        return matched_and_left.unionByName(lone_right)
-    raise ValueError(f"unsupported join type {how!r}")
+        result = result.unionByName(lone)
+    return result
 
 
 def interval_exists(
@@ -143,13 +143,16 @@ def interval_exists(
 ) -> DataFrame:
     """Left rows that have (or, with ``negate``, lack) a partner in the interval join.
 
-    A semi join: each left row appears at most once, however many partners it has.
+    A semi join: each left row appears at most once, however many partners
+    it has. Only the right side's distinct ``(key, time)`` points are
+    shuffled, so repeated right rows cost nothing extra.
     """
     lower_us, upper_us = duration_micros(lower), duration_micros(upper)
     width = duration_micros(bucket_width) if bucket_width else max(upper_us - lower_us, MICROS_PER_SECOND)
     pairs = _pairs(on)
     lf = left.withColumn(_LB, _bucket(left_ts, width))
-    rf = right.withColumn(_RB, _copies(right_ts, width, -upper_us, -lower_us))
+    points = right.select(*[rk for _, rk in pairs], right_ts).distinct()
+    rf = points.withColumn(_RB, _copies(right_ts, width, -upper_us, -lower_us))
     cond = lf[_LB] == rf[_RB]
     for lk, rk in pairs:
         cond = cond & (lf[lk] == rf[rk])
