@@ -26,18 +26,3 @@ def table_schema(spark: SparkSession, base_dir: str, name: str):
     """Schema of a stored table, for declaring a streaming read of the same files."""
     return spark.read.parquet(table_path(base_dir, name)).schema
 
-
-def spread(df: DataFrame, min_fraction: float = 0.5) -> DataFrame:
-    """``df`` spread over all cores when its scan yields too few partitions for CPU-heavy work.
-
-    Parquet splits only at row-group boundaries, so a table stored as a few
-    large row groups scans in a few tasks and a per-row decode after it
-    would run on a few cores. When the scan has fewer partitions than
-    ``min_fraction`` of the default parallelism, rows are dealt round-robin
-    across that many partitions first. A large table arriving as many files
-    or row groups is left as it is, so it pays no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(1, int(target * min_fraction)):
-        return df.repartition(target)
-    return df
