@@ -42,12 +42,11 @@ def with_watermark_before(
 def watermark_trace(df: DataFrame, order_col: str, ts_col: str, delay: str | int) -> DataFrame:
     """Per row: ``watermark`` after the row, and ``behind`` (time at or below the watermark before it)."""
     d = duration_micros(delay)
-    after = running_max(df, order_col, ts_col, "_after", include_current=True)
-    before = running_max(after, order_col, ts_col, "_before", include_current=False)
+    before = running_max(df, order_col, ts_col, "_before", include_current=False)
     wm_before = shift("_before", -d)
     return before.select(
         *df.columns,
-        shift("_after", -d).alias("watermark"),
+        shift(F.greatest(F.col("_before"), F.col(ts_col)), -d).alias("watermark"),
         F.when(F.col(ts_col).isNull() | wm_before.isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.col(ts_col) <= wm_before)
         .alias("behind"),
