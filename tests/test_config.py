@@ -13,5 +13,9 @@ def test_apply_keeps_startup_values(spark):
     from tidewise.config import apply_unset
 
     applied = apply_unset(spark, scale_settings(1 << 30, 4))
-    assert "spark.sql.shuffle.partitions" not in applied  # set when the test session was built
-    assert applied.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    try:
+        assert "spark.sql.shuffle.partitions" not in applied  # set when the test session was built
+        assert applied.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
