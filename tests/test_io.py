@@ -1,7 +1,6 @@
 import os
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from tests.helpers import epoch, rows
 from tests.streamutil import drop_file, run_available

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewise.functions.text import SINGLE_SPACE, WHITESPACE_RUN, space_words, split_words, tokenize, whitespace_words
+from tidewise.functions.text import SINGLE_SPACE, WHITESPACE_RUN, space_words, split_words, tokenize
 from tidewise.operators.ordered import count_windows
 from tidewise.operators.sessions import sessionize
 from tidewise.operators.window_functions import Accumulator, running_totals, window_aggregate, window_reduce

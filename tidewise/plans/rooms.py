@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidewise.functions.columns import keyed_json_line
 from tidewise.functions.times import local_date
-from tidewise.operators.reshape import conditional_pivot
 from tidewise.operators.windows import windowed_agg
 from tidewise.sinks.files import write_text
 from tidewise.sources.tables import read_table

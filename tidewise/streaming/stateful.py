@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,6 +130,7 @@ def running_window_totals_stream(
     """
     size_ms = duration_micros(size) // MICROS_PER_MS
     slide_ms = duration_micros(slide) // MICROS_PER_MS
+    per_row = -(-size_ms // slide_ms)
     out_schema = f"{key} string, window_start timestamp, window_end timestamp, window_count long, running_total long"
 
     def step(k, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -139,13 +141,13 @@ def running_window_totals_stream(
             open_windows, total = {}, 0
         if not state.hasTimedOut:
             for pdf in frames:
-                t_ms = (pdf[ts].astype("int64") // _NS_PER_MS).tolist()
-                for t in t_ms:
-                    last_start = (t // slide_ms) * slide_ms
-                    s = last_start
-                    while s > t - size_ms:
-                        open_windows[s] = open_windows.get(s, 0) + 1
-                        s -= slide_ms
+                t = (pdf[ts].astype("int64") // _NS_PER_MS).to_numpy()
+                # Every window start containing t: the last aligned start, then one slide back at a time.
+                starts = ((t // slide_ms) * slide_ms)[:, None] - np.arange(per_row)[None, :] * slide_ms
+                inside = starts > (t - size_ms)[:, None]
+                values, counts = np.unique(starts[inside], return_counts=True)
+                for v, c in zip(values.tolist(), counts.tolist()):
+                    open_windows[v] = open_windows.get(v, 0) + c
         wm = state.getCurrentWatermarkMs()
         out = []
         for s in sorted(open_windows):
