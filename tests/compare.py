@@ -33,6 +33,8 @@ def _norm(v):
         return ("ts", v.isoformat())
     if isinstance(v, dt.date):
         return ("date", v.isoformat())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):

@@ -62,6 +62,27 @@ JOB_SQL = {
     "browse_stale_flags": "browse_stale_flags",
     "browse_user_sessions": "browse_user_sessions",
     "event_member_enrich": "events_member_enrich",
+    "browse_ingest": "browse_ingest",
+    "click_ingest": "browse_click_ingest",
+    "event_ingest": "events_ingest",
+    "browse_click_left": "browse_click_left",
+    "browse_click_right": "browse_click_right",
+    "browse_click_full": "browse_click_full",
+    "browse_conversion_hourly": "browse_conversion_hourly",
+    "event_member_enrich_left": "events_member_enrich_left",
+    "event_type_counts_by_city": "events_type_counts_by_city",
+    "member_activity_daily": "members_activity_daily",
+    "order_payment_pairs": "orders_payment_pairs",
+    "word_tumbling_global": "chat_word_tumbling_global",
+    "word_sliding_global": "chat_word_sliding_global",
+    "word_session_global": "chat_word_session_global",
+    "chat_word_window_count": "chat_word_window_count",
+    "chat_word_value_counts": "chat_word_value_counts",
+    "chat_word_count_complete": "chat_word_count_complete",
+    "chat_word_window_rows": "chat_word_window_rows",
+    "word_window_apply_text": "chat_word_window_apply_text",
+    "word_window_running_totals": "chat_word_window_running_totals",
+    "trade_quote_window_labelled": "trades_quote_window_labelled",
 }
 
 

@@ -13,10 +13,8 @@ js AS (
          CASE WHEN regexp_full_match(t_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
               THEN (try_strptime(t_text, '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR)::TIMESTAMPTZ END AS t
   FROM dec
-), g AS (
-  SELECT u, epoch_us(t) AS tu,
-         CASE WHEN epoch_us(t) - lag(epoch_us(t)) OVER (PARTITION BY u ORDER BY epoch_us(t)) <= 600000000 THEN 0 ELSE 1 END AS brk
-  FROM rec WHERE u IS NOT NULL AND t IS NOT NULL
-), s AS (SELECT u, tu, sum(brk) OVER (PARTITION BY u ORDER BY tu ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT u AS browse_user, make_timestamp((min(tu))::BIGINT)::TIMESTAMPTZ AS session_start, make_timestamp((max(tu) + 600000000)::BIGINT)::TIMESTAMPTZ AS session_end, count(*)::BIGINT AS browses
+), p AS (SELECT u, epoch_us(t) AS tu, count(*) AS n FROM rec WHERE u IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT u, tu, n, CASE WHEN tu - lag(tu) OVER (PARTITION BY u ORDER BY tu) <= 600000000 THEN 0 ELSE 1 END AS brk FROM p),
+s AS (SELECT u, tu, n, sum(brk) OVER (PARTITION BY u ORDER BY tu ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT u AS browse_user, make_timestamp((min(tu))::BIGINT)::TIMESTAMPTZ AS session_start, make_timestamp((max(tu) + 600000000)::BIGINT)::TIMESTAMPTZ AS session_end, sum(n)::BIGINT AS browses
 FROM s GROUP BY u, sid
