@@ -179,3 +179,110 @@ def running_window_totals_stream(
             GroupStateTimeout.EventTimeTimeout,
         )
     )
+
+
+WINDOW_COUNT_SCHEMA = (
+    "kind string, key string, line_no long, ts timestamp, window_start timestamp, rows long, late_rows long"
+)
+
+
+def window_counts_with_lateness(
+    stream: DataFrame,
+    key: str,
+    order_col: str,
+    ts: str,
+    size: str,
+    delay: str,
+    allowed_lateness: str,
+) -> DataFrame:
+    """Per key and tumbling window, row counts that accept rows up to ``allowed_lateness`` late.
+
+    Each key's open windows and their counts live in state. Every row is
+    tagged against the live watermark: on-time and late-accepted rows
+    update their window and a ``count`` row with the corrected totals is
+    emitted; too-late rows are emitted as ``late`` rows (the side output).
+    A window leaves the state once the watermark passes its last
+    millisecond plus the allowed lateness, since no row can change it then.
+    Output columns follow :data:`WINDOW_COUNT_SCHEMA`.
+    """
+    size_ms = duration_micros(size) // MICROS_PER_MS
+    allowed_ms = duration_micros(allowed_lateness) // MICROS_PER_MS
+
+    def step(k, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            starts, rows_, lates = state.get
+            counts = {s: [r, l] for s, r, l in zip(starts, rows_, lates)}
+        else:
+            counts = {}
+        wm = state.getCurrentWatermarkMs()
+        out = []
+        for pdf in frames:
+            pdf = pdf.sort_values(order_col)
+            t_ms = pdf[ts].astype("int64") // _NS_PER_MS
+            start = (t_ms // size_ms) * size_ms
+            last = start + size_ms - 1
+            too_late = wm >= last + allowed_ms
+            accepted_late = (wm >= last) & ~too_late
+            late_rows = pdf[too_late]
+            if len(late_rows):
+                out.append(pd.DataFrame({
+                    "kind": "late", "key": k[0], "line_no": late_rows[order_col].astype("int64"),
+                    "ts": late_rows[ts], "window_start": pd.to_datetime(start[too_late], unit="ms", utc=True),
+                    "rows": None, "late_rows": None,
+                }))
+            kept = pd.DataFrame({"start": start[~too_late], "late": accepted_late[~too_late].astype("int64")})
+            changed = set()
+            for s, g in kept.groupby("start"):
+                c = counts.setdefault(int(s), [0, 0])
+                c[0] += len(g)
+                c[1] += int(g["late"].sum())
+                changed.add(int(s))
+            if changed:
+                ch = sorted(changed)
+                out.append(pd.DataFrame({
+                    "kind": "count", "key": k[0], "line_no": None, "ts": None,
+                    "window_start": pd.to_datetime(ch, unit="ms", utc=True),
+                    "rows": [counts[s][0] for s in ch], "late_rows": [counts[s][1] for s in ch],
+                }))
+        for s in [s for s in counts if wm >= s + size_ms - 1 + allowed_ms]:
+            del counts[s]
+        keys_ = sorted(counts)
+        state.update((keys_, [counts[s][0] for s in keys_], [counts[s][1] for s in keys_]))
+        cols = ["kind", "key", "line_no", "ts", "window_start", "rows", "late_rows"]
+        yield pd.concat(out, ignore_index=True)[cols] if out else pd.DataFrame(columns=cols)
+
+    return (
+        stream.withWatermark(ts, delay)
+        .groupBy(key)
+        .applyInPandasWithState(
+            step,
+            WINDOW_COUNT_SCHEMA,
+            "starts array<long>, rows array<long>, lates array<long>",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def route_window_counts(
+    tagged: DataFrame, counts_path: str, late_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write corrected counts and too-late rows of :func:`window_counts_with_lateness` to two outputs."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(batch.where(F.col("kind") == "count").drop("kind", "line_no", "ts"), counts_path, batch_id)
+            write_batch(batch.where(F.col("kind") == "late").drop("kind", "rows", "late_rows"), late_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start_batches(tagged, handle, checkpoint, trigger=trigger)
+
+
+def latest_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last corrected count of each key and window among batch-partitioned count outputs."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys, "window_start").orderBy(F.col("batch").desc())
+    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
