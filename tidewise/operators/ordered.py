@@ -8,8 +8,10 @@ row count), the small per-bucket table is scanned, and the carry from all
 earlier buckets is joined back so each bucket finishes on its own.
 
 The bucket count is chosen from one cheap aggregate over the order column
-so that a bucket holds about ``rows_per_bucket`` rows; it is capped, so
-the per-bucket table that gets broadcast has a proven size bound.
+so that a bucket holds about ``rows_per_bucket`` rows; it is capped at
+2^20, so the per-bucket table that gets broadcast (two numbers per bucket)
+stays within tens of megabytes, while a trillion rows still split into
+buckets of about a million.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_ord_bucket"
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
-MAX_BUCKETS = 1 << 16
+MAX_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,9 @@ key holding a tenth of the rows would overload. This works in two levels:
 1. Repeated ``(key, instant)`` pairs collapse into one weighted point with a
    map-side partial aggregate, so a burst of identical stale records costs
    one row.
-2. Points are cut by key and a coarse time bucket; runs are found inside
-   each bucket with ``lag`` and a running sum, giving session pieces.
+2. Points are cut by key and a time bucket (a minute by default, so even
+   a key busy all week spreads over one task per minute); runs are found
+   inside each bucket with ``lag`` and a running sum, giving session pieces.
 3. Pieces of the same key are chained across bucket edges. Per key there
    are at most ``span / gap + span / bucket`` pieces, so this last scan is
    small even for the busiest key, and for the keyless form.
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewise.functions.times import MICROS_PER_HOUR, duration_micros
+from tidewise.functions.times import MICROS_PER_SECOND, duration_micros
 
 
 def sessionize(
@@ -33,7 +34,7 @@ def sessionize(
     gap: str | int,
     keys: Sequence[str] = (),
     weight: Column | None = None,
-    bucket: str | int = MICROS_PER_HOUR,
+    bucket: str | int = 60 * MICROS_PER_SECOND,
     start_col: str = "session_start",
     end_col: str = "session_end",
     count_col: str = "count",
