@@ -71,3 +71,16 @@ def test_refreshing_enrichment_reads_current_members(spark, d):
     a = sorted((tuple(r) for r in events.event_member_enrich_refresh(spark, d).select(*cols).collect()), key=key)
     b = sorted((tuple(r) for r in events.event_member_enrich_left(spark, d).select(*cols).collect()), key=key)
     assert a == b
+
+
+def test_forced_strategies_on_the_tables(spark, d):
+    from tidewise.operators.joins import strategy_used
+    from tidewise.plans import members
+
+    runs = members.strategy_runs(spark, d)
+    results = {}
+    for strategy, df in runs.items():
+        assert strategy_used(df, strategy), strategy
+        results[strategy] = sorted(tuple(r) for r in df.select("line_no", "user_id", "order_id").collect())
+    assert results["broadcast"] == results["shuffle_hash"] == results["sort_merge"]
+    assert len(results["sort_merge"]) == members.member_order_inner(spark, d).count()
