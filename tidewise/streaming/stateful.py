@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -282,7 +282,5 @@ def route_window_counts(
 
 def latest_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last corrected count of each key and window among batch-partitioned count outputs."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys, "window_start").orderBy(F.col("batch").desc())
     return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
