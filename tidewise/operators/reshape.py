@@ -42,6 +42,10 @@ def pivot_discovered(
 ) -> DataFrame:
     """Long to wide over the distinct values found in ``pivot_col`` (one extra job finds them).
 
+    The distinct values travel to the driver to become the schema (Spark
+    caps them at ``spark.sql.pivotMaxValues``), so this suits columns with a
+    small fixed domain; for anything larger list the values explicitly.
+
     Values that differ only in case give column names a case-insensitive
     session cannot tell apart, so the gaps are filled under positional
     temporary names and the value names restored afterwards.
