@@ -71,3 +71,23 @@ def test_sequence_numbers_and_running_max_match_brute_force(spark):
         assert mx[o] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_window_join_outcomes_match_brute_force(spark):
+    from tidewise.operators.window_joins import window_join
+
+    rnd = random.Random(3)
+    left = [(rnd.choice(["hot", "hot", "c1", "c2"]), rnd.uniform(0, 30), i) for i in range(120)]
+    right = [(rnd.choice(["hot", "c1", "c3"]), rnd.uniform(0, 30), 1000 + i) for i in range(60)]
+    ldf = spark.createDataFrame([(k, epoch(t), i) for k, t, i in left], "lk string, lt timestamp, li long")
+    rdf = spark.createDataFrame([(k, epoch(t), i) for k, t, i in right], "rk string, rt timestamp, ri long")
+    w = lambda t: int(t // 3)
+    pairs = sorted((l[2], r[2]) for l in left for r in right if l[0] == r[0] and w(l[1]) == w(r[1]))
+    lone_l = sorted(l[2] for l in left if not any(l[0] == r[0] and w(l[1]) == w(r[1]) for r in right))
+    lone_r = sorted(r[2] for r in right if not any(l[0] == r[0] and w(l[1]) == w(r[1]) for l in left))
+    keys = [("lk", "rk")]
+    got = sorted((r.li, r.ri) for r in window_join(ldf, rdf, keys, "lt", "rt", "3 seconds", "inner").collect())
+    assert got == pairs
+    assert sorted(r.li for r in window_join(ldf, rdf, keys, "lt", "rt", "3 seconds", "left_only").collect()) == lone_l
+    assert sorted(r.ri for r in window_join(ldf, rdf, keys, "lt", "rt", "3 seconds", "right_only").collect()) == lone_r
+    assert window_join(ldf, rdf, keys, "lt", "rt", "3 seconds", "full").count() == len(pairs) + len(lone_l) + len(lone_r)
