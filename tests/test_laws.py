@@ -145,7 +145,11 @@ BOUNDED_SINGLE = ("_ord_bucket", "_sid", "_new")
 
 
 @pytest.mark.parametrize("name,fn", list(jobs()), ids=[n for n, _ in jobs()])
-def test_plans_stay_in_the_jvm_and_spread_rows(spark, d, name, fn):
+def test_plans_stay_in_the_jvm_and_spread_rows(spark, d, name, fn, monkeypatch):
+    from tidewise.operators import ordered
+
+    # Buckets far smaller than the tables, so ordered scans take the path large inputs take.
+    monkeypatch.setattr(ordered, "DEFAULT_ROWS_PER_BUCKET", 500)
     plan = physical_plan(fn(spark, d))
     for python_op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_op not in plan

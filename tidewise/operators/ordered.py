@@ -32,22 +32,30 @@ MAX_BUCKETS = 1 << 20
 class Bucketing:
     origin: int
     width: int
+    # True when the counted input fits in one bucket: the scan then runs as
+    # one window, skipping the per-bucket carry (its size is bounded by the
+    # bucket size, as any bucket's is).
+    single: bool = False
 
     def column(self, order_col: str) -> Column:
         return F.floor((F.col(order_col) - F.lit(self.origin)) / F.lit(self.width)).cast("bigint")
 
 
-def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Bucketing:
-    """Bucket width over an integer order column so buckets hold about ``rows_per_bucket`` rows."""
+def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> Bucketing:
+    """Bucket width over an integer order column so buckets hold about ``rows_per_bucket`` rows.
+
+    ``rows_per_bucket`` defaults to :data:`DEFAULT_ROWS_PER_BUCKET`, read when called.
+    """
+    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     row = df.agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
     ).first()
     if row is None or row["lo"] is None:
-        return Bucketing(0, 1)
+        return Bucketing(0, 1, single=True)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return Bucketing(lo, width)
+    return Bucketing(lo, width, single=buckets == 1)
 
 
 def _carry(summary: DataFrame, keys: Sequence[str], value: str, fn) -> DataFrame:
@@ -78,10 +86,13 @@ def running_max(
     an integer column with unique values per key.
     """
     b = bucketing or plan_buckets(df, order_col)
+    end = 0 if include_current else -1
+    if b.single:
+        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(out_col, F.max(value_col).over(w))
     rows = df.withColumn(BUCKET, b.column(order_col))
     summary = rows.groupBy(*keys, BUCKET).agg(F.max(value_col).alias("_bmax"))
     carry = _carry(summary, keys, "_bmax", F.max)
-    end = 0 if include_current else -1
     w = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
     return (
         _join_carry(rows, carry, keys)
@@ -106,6 +117,8 @@ def sequence_number(
     """
     first = order_cols[0]
     b = bucketing or plan_buckets(df, first)
+    if b.single:
+        return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols)) - 1)
     rows = df.withColumn(BUCKET, b.column(first))
     summary = rows.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"))
     carry = _carry(summary, keys, "_bn", F.sum)
