@@ -84,3 +84,24 @@ def test_forced_strategies_on_the_tables(spark, d):
         results[strategy] = sorted(tuple(r) for r in df.select("line_no", "user_id", "order_id").collect())
     assert results["broadcast"] == results["shuffle_hash"] == results["sort_merge"]
     assert len(results["sort_merge"]) == members.member_order_inner(spark, d).count()
+
+
+def test_case_max_pivot_hands_partitions_to_writer(spark, d, scratch_dir):
+    out = os.path.join(scratch_dir, "written")
+    os.makedirs(out)
+
+    def writer(part):
+        import uuid
+
+        lines = [json.dumps([r.month, r.p07]) for r in part]
+        with open(os.path.join(out, uuid.uuid4().hex), "w") as f:
+            f.write("\n".join(lines))
+
+    df = income.income_pivot_case_max(spark, d, writer)
+    written = []
+    for name in os.listdir(out):
+        with open(os.path.join(out, name)) as f:
+            written += [tuple(json.loads(x)) for x in f.read().splitlines() if x]
+    key = lambda r: (r[0] is not None, r[0] or "")
+    assert sorted(written, key=key) == sorted(((r.month, r.p07) for r in df.collect()), key=key)
+    assert spark.catalog.tableExists("project_income")
