@@ -9,10 +9,10 @@ pairs, fewer.
 
 Candidates are confirmed on the full shingle sets. Equal sets are one node from the
 start. Within a bucket of equal keys, every node is first compared with the
-bucket's lowest node only. Pairs that these links have joined need no more work;
-the pairs left between different groups are then compared one by one, so no link
-that could join two groups is missed, and large groups of copies cost one
-comparison for each copy.
+bucket's lowest node only. Nodes that these links have joined need no more work, so
+large groups of copies cost one comparison for each copy. Nodes of one bucket that are
+still in different groups get a longer signature of single bits. Pairs within its
+distance threshold are confirmed as well, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -38,6 +38,12 @@ PERCENT = 75
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 4096
 
+# One-bit values tell how similar two sets are: on average, an eighth of them differ at a
+# similarity of 0.75. More than this number of differing bits has a chance of one in a million there.
+BITS = 2048
+MAX_DISTANCE = 328
+_BIT_FACTORS = mix(np.arange(1000, 1000 + BITS, dtype=np.uint64)) | np.uint64(1)
+
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of 32 hash functions over a non-empty set, as int32."""
@@ -77,6 +83,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
+def _bit_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit of each of 2048 MinHash values, packed into 64-bit numbers."""
+    for batch in batches:
+        packed = []
+        for shingles in batch.column(1):
+            s = shingles.values.to_numpy().view(np.uint64)
+            low = np.full(BITS, np.iinfo(np.uint64).max, dtype=np.uint64)
+            for i in range(0, len(s), 128):
+                low = np.minimum(low, (s[i : i + 128, None] * _BIT_FACTORS).min(axis=0))
+            packed.append(np.packbits((low >> np.uint64(31)).astype(np.uint8) & 1).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], ["id", "bits"])
+
+
 def _bucket_keys() -> Column:
     """All keys of a signature: for each chunk, its values with one left out."""
     keys = []
@@ -141,14 +160,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     mixed = placed.groupBy("key").agg(F.min("grp").alias("g1"), F.max("grp").alias("g2")).where("g1 < g2")
     open_members = stored(placed.join(mixed.select("key"), "key"))
-    other = open_members.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("grp").alias("gb"))
+    bits = sets.join(open_members.select("id").distinct(), "id", "left_semi").mapInArrow(
+        _bit_signatures, f"id {id_type}, bits array<bigint>"
+    )
+    own_keys = open_members.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    open_members = stored(open_members.join(stored(bits).join(own_keys, "id"), "id"))
+    other = open_members.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "grp", "bits", "keys")])
+    distance = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITS // 64))
     rest = (
         open_members.join(other, "key")
-        .where((F.col("grp") < F.col("gb")) & _similar_sizes("n", "nb"))
-        .select(F.col("id").alias("a"), "b")
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-        .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+        .where((F.col("grp") < F.col("grp_b")) & _similar_sizes("n", "n_b") & (distance <= MAX_DISTANCE))
+        # A pair with several common buckets is taken in one of them.
+        .where(F.col("key") == F.array_min(F.array_intersect("keys", "keys_b")))
+        .select(F.col("id").alias("a"), F.col("id_b").alias("b"))
     )
     links = links.union(_confirmed(rest, sets))
     copies = known.join(nodes.select("k1", "k2", "n", F.col("id").alias("b")), ["k1", "k2", "n"])
