@@ -135,3 +135,19 @@ def test_post_bodies(spark):
     got = {r.seq_no: (r.name, r.post_time is not None) for r in decode_posts(df).collect()}
     assert got == {0: ("ann", True), 1: ("bo 20250303 00:19:30", False), 2: ("cy", False),
                    3: ("di", True), 4: (None, False), 5: ("", False)}
+
+
+def test_texts_that_only_resemble_the_pattern_are_refused(spark):
+    from tidewise.functions.times import parse_local_time
+
+    times = ["2031-07-01 09:30:21.400", "2031-07-01 09:30:21.4", "+12031-07-01 09:30:21.400", "2031-07-01 09:30:21.400\n", None]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    assert [r[0] is not None for r in df.select(parse_local_time("t", "yyyy-MM-dd HH:mm:ss.SSS")).collect()] == [True] + [False] * 4
+
+
+def test_only_a_single_json_object_is_decoded(spark):
+    from tidewise.sources.messages import payload
+
+    texts = ['{"a": "x"}', " {'a': 'x'} ", '{"a": "x"} more', '{"a": "x"}]', '{"a": "x"},{"a": "y"}', "ping", "", None, '[{"a": "x"}]']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(payload("t", ["a"])["a"]).collect()] == ["x", "x"] + [None] * 7

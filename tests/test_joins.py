@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import epoch, rows
@@ -9,6 +10,7 @@ from tidewise.operators.joins import (
     BroadcastTooLarge,
     equi_join,
     grid,
+    outer_join,
     outer_join_with_defaults,
     pair_join,
     strategy_used,
@@ -17,10 +19,12 @@ from tidewise.operators.joins import (
 
 def persons_orders(spark):
     persons = spark.createDataFrame(
-        [(1, "Ann", "a st"), (2, "Bo", "b st"), (3, "Cy", None), (4, "Di", "d st")], "id_person int, name string, address string"
+        [(11, "Ute", "Hof"), (12, "Ravi", None), (13, "Zoe", "Quai"), (14, "Ines", "Lane"), (15, "Olu", "Rise")],
+        "id_person int, name string, address string",
     )
     orders = spark.createDataFrame(
-        [(1, 325, 2), (2, 34, 3), (3, 533, 1), (4, 444, 1), (5, 777, 11)], "id_order int, orderNum int, person int"
+        [(80, 6, 12), (81, 9, 12), (82, 2, 12), (83, 4, 14), (84, 1, 99), (85, 3, None)],
+        "id_order int, orderNum int, person int",
     )
     return persons, orders
 
@@ -29,13 +33,21 @@ def test_equi_join_types(spark):
     p, o = persons_orders(spark)
     on = [("id_person", "person")]
     assert equi_join(p, o, on, "inner").count() == 4
-    assert equi_join(p, o, on, "left").count() == 5
-    assert equi_join(p, o, on, "right").count() == 5
+    assert equi_join(p, o, on, "left").count() == 7
+    assert equi_join(p, o, on, "right").count() == 6
     full = equi_join(p, o, on, "full")
-    assert full.count() == 6
+    assert full.count() == 9
     assert set(full.columns) >= {"id_person", "person"}
 
 
+def test_split_outer_join_equals_plain_outer_join(spark):
+    p, o = persons_orders(spark)
+    p = p.union(p.where("id_person = 12")).union(spark.createDataFrame([(None, "Nul", None)], p.schema))
+    for how in ("left", "right", "full"):
+        plain = p.join(o, p["id_person"] == o["person"], how)
+        assert rows(outer_join(p, o, [("id_person", "person")], how), *plain.columns) == rows(plain)
+
+
 def test_forced_strategies_agree_and_take_effect(spark):
     p, o = persons_orders(spark)
     on = [("id_person", "person")]
@@ -55,9 +67,8 @@ def test_broadcast_bound_is_checked(spark):
     except BroadcastTooLarge:
         pass
     p, o = persons_orders(spark)
-    df = equi_join(o, p, [("person", "id_person")], "inner", strategy="broadcast", max_broadcast_rows=2)
-    assert not strategy_used(df, "broadcast")
-    assert df.count() == 4
+    with pytest.raises(BroadcastTooLarge):
+        equi_join(o, p, [("person", "id_person")], "inner", strategy="broadcast", max_broadcast_rows=2)
 
 
 def test_outer_defaults_mark_missing_partner_only(spark):
@@ -81,7 +92,6 @@ def test_grid(spark):
     a = spark.createDataFrame([("m1",), ("m2",)], "month string")
     b = spark.createDataFrame([("p1",), ("p2",), ("P1",)], "project string")
     assert grid(a, b).count() == 6
-    assert grid(a, b, max_broadcast_rows=1).count() == 6
 
 
 def range_sides(spark):
@@ -102,14 +112,13 @@ def test_interval_edges(spark):
 
 
 def test_interval_open_ends(spark):
-    # Every row at the same instant, bounds -1 s and 0.
-    t = epoch(1608713090)
-    o = spark.createDataFrame([(f"00{i}", t) for i in range(1, 5)], "oid string, ot timestamp")
-    p = spark.createDataFrame([(f"00{i}", t) for i in range(1, 5)], "pid string, pt timestamp")
+    # Three payments at their order's instant and one a second before it; bounds -1 s and 0.
+    o = spark.createDataFrame([(k, epoch(50)) for k in "wxyz"], "oid string, ot timestamp")
+    p = spark.createDataFrame([(k, epoch(50 - (k == "z"))) for k in "wxyz"], "pid string, pt timestamp")
     j = lambda **kw: interval_join(o, p, [("oid", "pid")], "ot", "pt", "-1 second", 0, **kw).count()
     assert j() == 4
-    assert j(lower_inclusive=False) == 4
-    assert j(upper_inclusive=False) == 0
+    assert j(lower_inclusive=False) == 3
+    assert j(upper_inclusive=False) == 1
 
 
 def brute(left, right, lo, hi):

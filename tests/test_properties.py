@@ -59,7 +59,7 @@ def test_sequence_numbers_and_running_max_match_brute_force(spark):
     keys = [rnd.choice(["hot", "hot", "x", "y"]) for _ in range(n)]
     vals = [rnd.choice([None, rnd.randint(0, 1000)]) for _ in range(n)]
     df = spark.createDataFrame(list(zip(order, keys, vals)), "o long, k string, v long")
-    b = Bucketing(0, 500)
+    b = Bucketing(tuple(range(500, 10_000, 500)))
     seq = {(r.o): r.i for r in sequence_number(df, ["o"], "i", ["k"], bucketing=b).collect()}
     mx = {(r.o): r.m for r in running_max(df, "o", "v", "m", bucketing=b).collect()}
     rows_ = sorted(zip(order, keys, vals))

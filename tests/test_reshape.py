@@ -12,31 +12,40 @@ from tidewise.operators.reshape import (
 
 
 def ratings(spark):
-    data = [(15, 399, 2), (15, 1401, 5), (15, 1608, 4), (15, 20, 4), (18, 100, 3), (18, 1401, 3), (18, 399, 1)]
-    return spark.createDataFrame(data, "userID int, movieID int, rating int")
+    data = [("ann", "tea", 7), ("ann", "tea", 1), ("ann", "rye", 6), ("ben", "oat", 9), ("cas", None, 2)]
+    return spark.createDataFrame(data, "taster string, sample string, score int")
 
 
 def test_pivot_discovered_fills_generated_columns(spark):
-    wide = pivot_discovered(ratings(spark), ["userID"], "movieID", "rating", "sum", -1)
-    assert wide.columns == ["userID", "20", "100", "399", "1401", "1608"]
-    assert rows(wide) == [(15, 4, -1, 2, 5, 4), (18, -1, 3, 1, 3, -1)]
+    wide = pivot_discovered(ratings(spark).where("sample IS NOT NULL"), ["taster"], "sample", "score", "sum", -1)
+    assert wide.columns == ["taster", "oat", "rye", "tea"]
+    assert rows(wide) == [("ann", -1, 6, 8), ("ben", 9, -1, -1)]
+
+
+def test_discovered_values_that_differ_in_case_can_be_stored(spark, scratch_dir):
+    df = spark.createDataFrame([("g", "Ab", 1), ("g", "ab", 2), ("g", "AB", 3), ("g", "ab_2", 4)], "g string, k string, v int")
+    wide = pivot_discovered(df, ["g"], "k", "v", "sum", 0)
+    wide.write.parquet(scratch_dir + "/wide")
+    back = spark.read.parquet(scratch_dir + "/wide")
+    assert back.columns == ["g", "AB", "Ab_3", "ab_4", "ab_2"] and rows(back) == [("g", 3, 1, 2, 4)]
+    assert [f.metadata["value"] for f in back.schema[1:]] == ["AB", "Ab", "ab", "ab_2"]
 
 
 def revenue(spark, names=("month", "project", "income")):
-    data = [("2018-01", "p1", 100), ("2018-01", "p2", 200), ("2018-01", "p3", 300), ("2018-02", "p1", 1000),
-            ("2018-02", "p2", 2000), ("2018-03", "px", 999), (None, "p1", None)]
+    data = [("2031-07", "p1", 12), ("2031-07", "p1", 30), ("2031-08", "p3", 5), ("2031-08", "px", 71), ("2031-09", "p2", 0),
+            (None, "p1", None)]
     return spark.createDataFrame(data, f"`{names[0]}` string, `{names[1]}` string, `{names[2]}` int")
 
 
 def test_pivot_listed_and_unpivot_round_trip(spark):
     values = ["p1", "p2", "p3", "px"]
     wide = pivot_listed(revenue(spark), ["month"], "project", values, "income")
-    assert rows(wide) == [(None, 0, 0, 0, 0), ("2018-01", 100, 200, 300, 0), ("2018-02", 1000, 2000, 0, 0),
-                          ("2018-03", 0, 0, 0, 999)]
+    assert rows(wide) == [(None, 0, 0, 0, 0), ("2031-07", 42, 0, 0, 0), ("2031-08", 0, 0, 5, 71),
+                          ("2031-09", 0, 0, 0, 0)]
     long = unpivot_where(wide, ["month"], values, "project", "income", F.col("income") > 0)
-    assert long.count() == 6
+    assert long.count() == 3
     back = pivot_listed(long, ["month"], "project", values, "income")
-    assert rows(back) == [r for r in rows(wide) if r[0] is not None]
+    assert rows(back) == [r for r in rows(wide) if any(r[1:])]
 
 
 def test_non_ascii_identifiers(spark):
@@ -57,3 +66,5 @@ def test_packed_pairs_round_trip(spark):
     assert packed.first().packed == "p01:5,p02:-1,p03:0"
     back = unpack_pairs(packed, ["month"], "packed", "project", "income")
     assert rows(back, "project", "income") == [("p01", 5), ("p02", -1), ("p03", 0)]
+    piped = wide.select("month", pack_pairs(["p01", "p02"], sep="|").alias("packed"))
+    assert rows(unpack_pairs(piped, ["month"], "packed", "k", "v", sep="|"), "k", "v") == [("p01", 5), ("p02", -1)]

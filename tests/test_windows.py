@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import epoch, rows
 from tidewise.operators.lateness import classify_lateness, watermark_trace, window_end_late
-from tidewise.operators.ordered import Bucketing, count_windows, running_max, sequence_number
+from tidewise.operators.ordered import Bucketing, count_windows, plan_buckets, running_max, sequence_number
 from tidewise.operators.sessions import sessionize
 from tidewise.operators.window_functions import Accumulator, running_totals, window_aggregate, window_apply, window_reduce
 from tidewise.operators.window_joins import window_cogroup, window_join
@@ -47,7 +47,7 @@ def test_count_windows_and_sequence(spark):
     w = word_rows(spark).where("word = 'a'")
     cw = count_windows(w, ["seq"], 5, keys=["word"], aggs=[F.min("seq").alias("first"), F.max("seq").alias("last")])
     assert rows(cw, "group_index", "first", "last", "count") == [(0, 1, 6, 5)]
-    small = Bucketing(0, 2)  # many buckets, so carries cross bucket edges
+    small = Bucketing((2, 4, 6))  # many buckets, so carries cross bucket edges
     seq = sequence_number(word_rows(spark), ["seq"], "i", keys=["word"], bucketing=small)
     assert rows(seq, "word", "seq", "i") == [("a", 1, 0), ("a", 2, 1), ("a", 4, 2), ("a", 5, 3), ("a", 6, 4), ("a", 7, 5),
                                            ("a", 8, 6), ("b", 3, 0)]
@@ -56,12 +56,19 @@ def test_count_windows_and_sequence(spark):
 def test_running_max_across_buckets(spark):
     vals = [(i, v) for i, v in enumerate([5, 3, None, 9, 1, 2, 12, 4])]
     df = spark.createDataFrame(vals, "n long, v long")
-    got = rows(running_max(df, "n", "v", "m", bucketing=Bucketing(0, 3)), "n", "m")
+    got = rows(running_max(df, "n", "v", "m", bucketing=Bucketing((3, 6))), "n", "m")
     assert got == [(0, None), (1, 5), (2, 5), (3, 5), (4, 9), (5, 9), (6, 9), (7, 12)]
-    got = rows(running_max(df, "n", "v", "m", include_current=True, bucketing=Bucketing(0, 3)), "n", "m")
+    got = rows(running_max(df, "n", "v", "m", include_current=True, bucketing=Bucketing((3, 6))), "n", "m")
     assert [m for _, m in got] == [5, 5, 5, 9, 9, 9, 12, 12]
 
 
+def test_buckets_hold_equal_row_counts_whatever_the_gaps(spark):
+    df = spark.createDataFrame([(i, i) for i in range(999)] + [(10**12, 5)], "n long, v long")
+    buckets = plan_buckets(df, "n", 100).assign(df, "n").groupBy("_ord_bucket").count().collect()
+    assert len(buckets) == 10 and max(r["count"] for r in buckets) <= 102
+    assert running_max(df, "n", "v", "m").where("n = 1000000000000").first().m == 998
+
+
 def test_lateness_rule(spark):
     arrivals = [(1, 1000), (2, 5048), (3, 2000), (4, 5049), (5, 3000), (6, 7049), (7, 4000)]
     df = spark.createDataFrame([(a, epoch(ms / 1000)) for a, ms in arrivals], "arrival long, t timestamp")
@@ -98,11 +105,11 @@ def test_window_fold_accumulator_apply(spark):
 
 
 def tick_sides(spark):
-    base = 1469710800  # seconds after which the sample ticks are stamped
-    trades = [(1.820, 10.2), (1.260, 10.2), (2.980, 10.1), (3.120, 10.1), (4.330, 10.0), (5.570, 10.0), (5.990, 10.0), (14, 10.1), (20, 10.2)]
-    quotes = [(1, 10.2), (4, 10.1), (7, 10.0), (16, 10.1)]
-    t = spark.createDataFrame([("000001", epoch(base + s), v) for s, v in trades], "tc string, tt timestamp, tv double")
-    q = spark.createDataFrame([("000001", epoch(base + s), v) for s, v in quotes], "qc string, qt timestamp, qv double")
+    # Windows of 3 s: two trades with two quotes, one trade with one quote, then lone ones of each side.
+    trades = [(0.5, 7.5), (2.9, 7.6), (31.0, 7.9), (60.0, 8.1), (61.5, 8.0), (62.0, 8.2)]
+    quotes = [(0.0, 7.4), (1.1, 7.7), (32.9, 7.8), (90.0, 8.3)]
+    t = spark.createDataFrame([("K", epoch(s), v) for s, v in trades], "tc string, tt timestamp, tv double")
+    q = spark.createDataFrame([("K", epoch(s), v) for s, v in quotes], "qc string, qt timestamp, qv double")
     return t, q
 
 
@@ -113,12 +120,12 @@ def test_window_join_outcomes(spark):
     left = window_join(t, q, keys, "tt", "qt", "3 seconds", "left_only")
     right = window_join(t, q, keys, "tt", "qt", "3 seconds", "right_only")
     full = window_join(t, q, keys, "tt", "qt", "3 seconds", "full")
-    assert inner.count() == 7
-    assert left.count() == 2 and right.count() == 2
+    assert inner.count() == 5
+    assert left.count() == 3 and right.count() == 1
     assert full.count() == inner.count() + left.count() + right.count()
 
     def co(l: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"n_left": [len(l)], "n_right": [len(r)]})
 
     g = window_cogroup(t, q, keys, "tt", "qt", "3 seconds", co, "n_left long, n_right long")
-    assert sum(r.n_left * r.n_right for r in g.collect()) == 7
+    assert sum(r.n_left * r.n_right for r in g.collect()) == 5

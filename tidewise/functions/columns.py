@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def literal_pattern(text: str) -> str:
+    """A regular expression that matches exactly ``text``."""
+    return re.escape(text)
+
+
 def merge_columns(columns: Sequence[str], sep: str = ",") -> Column:
     """Columns joined with ``sep`` as text; null fields are left out with no empty slot."""
     return F.concat_ws(sep, *[F.col(c).cast("string") for c in columns])
@@ -20,7 +26,7 @@ def merge_columns_keep_nulls(columns: Sequence[str], sep: str = ",", null_text:
 
 def split_width(df: DataFrame, text_col: str, sep: str = ",") -> int:
     """Largest number of ``sep``-separated parts over all rows (one aggregate job)."""
-    n = df.agg(F.max(F.size(F.split(F.col(text_col), sep)))).first()[0]
+    n = df.agg(F.max(F.size(F.split(F.col(text_col), literal_pattern(sep))))).first()[0]
     return int(n or 0)
 
 
@@ -32,7 +38,7 @@ def split_column(
     ``w`` defaults to the widest row. Empty parts stay empty strings.
     """
     w = split_width(df, text_col, sep) if width is None else width
-    parts = F.split(F.col(text_col), sep)
+    parts = F.split(F.col(text_col), literal_pattern(sep))
     return df.select(*df.columns, *[F.get(parts, i).alias(f"{prefix}{i}") for i in range(w)])
 
 
@@ -50,7 +56,7 @@ def split_column_strict(
     Parts beyond ``width`` are ignored.
     """
     pre = prefix if prefix is not None else f"{text_col}_"
-    parts = F.split(F.col(text_col), sep)
+    parts = F.split(F.col(text_col), literal_pattern(sep))
     checked = F.when(
         F.size(parts) >= F.lit(width), parts
     ).otherwise(

@@ -8,6 +8,8 @@ hours and days are computed on epoch microseconds.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def parse_local_time(text: Column | str, pattern: str, offset: str = "+08:00") -
     text and parsed with it, so the result does not depend on the session
     time zone.
     """
-    return F.try_to_timestamp(
-        F.concat(col_of(text), F.lit(" " + offset)), F.lit(pattern + " XXX")
-    )
+    # The parser alone accepts signs, long years and short fractions.
+    shape = "".join("[0-9]" if c.isalpha() else re.escape(c) for c in pattern)
+    instant = F.try_to_timestamp(F.concat(col_of(text), F.lit(" " + offset)), F.lit(pattern + " XXX"))
+    return F.when(col_of(text).rlike(rf"\A{shape}\z"), instant)
 
 
 def duration_micros(spec: str | int) -> int:

@@ -3,8 +3,12 @@
 By default no hint is given: Catalyst and adaptive execution pick broadcast,
 shuffled-hash or sort-merge from sizes measured at run time. A strategy can
 be forced. Forcing a broadcast first counts the side to be replicated and
-refuses (or falls back to a shuffled join) beyond a row bound, because a
-broadcast that grows with the data eventually exhausts executor memory.
+refuses beyond a row bound, because a broadcast that grows with the data
+eventually exhausts executor memory.
+
+Adaptive execution can split a hot key of an inner join, but not the kept
+side's partner of an outer one. ``outer_join`` therefore takes pairs from an
+inner join and lone rows from anti joins against the distinct keys.
 """
 
 from __future__ import annotations
@@ -64,17 +68,14 @@ def equi_join(
     ``on`` holds shared column names or ``(left, right)`` pairs; with pairs
     both key columns are kept. ``strategy`` is ``broadcast``,
     ``shuffle_hash`` or ``sort_merge``. A broadcast whose side exceeds
-    ``max_broadcast_rows`` falls back to a shuffled hash join.
+    ``max_broadcast_rows`` raises :class:`BroadcastTooLarge`.
     """
     if strategy is not None and strategy not in STRATEGY_HINTS:
         raise ValueError(f"unknown join strategy {strategy!r}")
     if strategy is not None:
         side = right if build_side == "right" else left
         if strategy == "broadcast":
-            try:
-                side = checked_broadcast(side, max_broadcast_rows)
-            except BroadcastTooLarge:
-                side = side.hint(STRATEGY_HINTS["shuffle_hash"])
+            side = checked_broadcast(side, max_broadcast_rows)
         else:
             side = side.hint(STRATEGY_HINTS[strategy])
         if build_side == "right":
@@ -86,6 +87,26 @@ def equi_join(
     return left.join(right, _join_cond(left, right, on), how)
 
 
+def outer_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], how: str) -> DataFrame:
+    """Left, right or full outer join whose hot keys can be split over tasks.
+
+    The inputs have disjoint column names, and all columns are kept. Each side with
+    lone rows is read twice.
+    """
+    cond = _join_cond(left, right, on)
+    parts = [left.join(right, cond)]
+    if how in ("left", "full"):
+        keys = right.select(*[r for _, r in on]).distinct()
+        parts.append(left.join(keys, _join_cond(left, keys, on), "left_anti"))
+    if how in ("right", "full"):
+        keys = left.select(*[k for k, _ in on]).distinct()
+        parts.append(right.join(keys, _join_cond(keys, right, on), "left_anti"))
+    joined = parts[0]
+    for lone in parts[1:]:
+        joined = joined.unionByName(lone, allowMissingColumns=True)
+    return joined
+
+
 def physical_plan(df: DataFrame) -> str:
     """The physical plan Spark chose for ``df``, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
@@ -118,7 +139,7 @@ def outer_join_with_defaults(
     if lk == rk:
         rf = rf.withColumnRenamed(rk, "_right_key")
         rk = "_right_key"
-    joined = lf.join(rf, lf[lk] == rf[rk], how)
+    joined = outer_join(lf, rf, [(lk, rk)], how)
     cols = [F.coalesce(F.col(lk), F.col(rk)).alias(key_out or lk)]
     for c in left.columns:
         if c == lk:
@@ -159,19 +180,10 @@ def pair_join(
     )
 
 
-def grid(
-    rows: DataFrame,
-    columns: DataFrame,
-    max_broadcast_rows: int = 100_000,
-) -> DataFrame:
+def grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Every row of ``rows`` with every row of ``columns`` (a cartesian product).
 
-    Meant for report grids of two small key domains. The smaller-by-design
-    ``columns`` side is counted and broadcast only under the bound; beyond
-    it Spark's shuffled cartesian product is used. The product itself is
-    the requested result.
+    Meant for report grids of two small key domains; the product itself is
+    the requested result. Spark plans it from the sizes of both sides.
     """
-    try:
-        return rows.crossJoin(checked_broadcast(columns, max_broadcast_rows))
-    except BroadcastTooLarge:
-        return rows.crossJoin(columns)
+    return rows.crossJoin(columns)

@@ -7,11 +7,9 @@ consecutive order values; each bucket is summarised (its maximum or its
 row count), the small per-bucket table is scanned, and the carry from all
 earlier buckets is joined back so each bucket finishes on its own.
 
-The bucket count is chosen from one cheap aggregate over the order column
-so that a bucket holds about ``rows_per_bucket`` rows; it is capped at
-2^20, so the per-bucket table that gets broadcast (two numbers per bucket)
-stays within tens of megabytes, while a trillion rows still split into
-buckets of about a million.
+Buckets are cut at quantiles of the order column, so they hold about equal
+row counts whatever the gaps in it. Their number grows with the rows; Spark
+picks how to join the per-bucket table from its size.
 """
 
 from __future__ import annotations
@@ -20,42 +18,42 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_ord_bucket"
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
-MAX_BUCKETS = 1 << 20
+# Few rows are spread as well, so that every input takes the same path.
+MIN_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Bucketing:
-    origin: int
-    width: int
-    # True when the counted input fits in one bucket: the scan then runs as
-    # one window, skipping the per-bucket carry (its size is bounded by the
-    # bucket size, as any bucket's is).
-    single: bool = False
+    """Rising order values at which a new bucket begins."""
 
-    def column(self, order_col: str) -> Column:
-        return F.floor((F.col(order_col) - F.lit(self.origin)) / F.lit(self.width)).cast("bigint")
+    edges: tuple[float, ...]
+
+    def assign(self, df: DataFrame, order_col: str) -> DataFrame:
+        """``df`` with the bucket of each row; rows without an order value share bucket -1."""
+        splits = [-math.inf, *self.edges, math.inf]
+        if len(splits) < 3:
+            return df.withColumn(BUCKET, F.lit(0.0))
+        value = df.withColumn("_ord_value", F.coalesce(F.col(order_col).cast("double"), F.lit(math.nan)))
+        found = Bucketizer(splits=splits, inputCol="_ord_value", outputCol=BUCKET, handleInvalid="keep").transform(value)
+        return found.withColumn(BUCKET, F.when(F.isnan("_ord_value"), F.lit(-1.0)).otherwise(F.col(BUCKET))).drop("_ord_value")
 
 
 def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> Bucketing:
-    """Bucket width over an integer order column so buckets hold about ``rows_per_bucket`` rows.
+    """Cut an integer order column into buckets of about ``rows_per_bucket`` rows.
 
     ``rows_per_bucket`` defaults to :data:`DEFAULT_ROWS_PER_BUCKET`, read when called.
     """
-    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
-    row = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
-    ).first()
-    if row is None or row["lo"] is None:
-        return Bucketing(0, 1, single=True)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return Bucketing(lo, width, single=buckets == 1)
+    order = df.select(order_col)
+    buckets = max(MIN_BUCKETS, math.ceil(order.count() / (rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)))
+    cuts = [i / buckets for i in range(1, buckets)]
+    found = order.agg(F.percentile_approx(order_col, cuts, max(10_000, 4 * buckets))).first()[0]
+    return Bucketing(tuple(sorted({float(x) for x in found or ()})))
 
 
 def _carry(summary: DataFrame, keys: Sequence[str], value: str, fn) -> DataFrame:
@@ -63,13 +61,6 @@ def _carry(summary: DataFrame, keys: Sequence[str], value: str, fn) -> DataFrame
     return summary.select(*keys, BUCKET, fn(value).over(w).alias("_carry"))
 
 
-def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if keys:
-        return df.join(carry, [*keys, BUCKET], "left")
-    # One row per bucket, and the bucket count is capped: safe to broadcast.
-    return df.join(F.broadcast(carry), [BUCKET], "left")
-
-
 def running_max(
     df: DataFrame,
     order_col: str,
@@ -87,15 +78,12 @@ def running_max(
     """
     b = bucketing or plan_buckets(df, order_col)
     end = 0 if include_current else -1
-    if b.single:
-        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumn(out_col, F.max(value_col).over(w))
-    rows = df.withColumn(BUCKET, b.column(order_col))
+    rows = b.assign(df, order_col)
     summary = rows.groupBy(*keys, BUCKET).agg(F.max(value_col).alias("_bmax"))
     carry = _carry(summary, keys, "_bmax", F.max)
     w = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
     return (
-        _join_carry(rows, carry, keys)
+        rows.join(carry, [*keys, BUCKET], "left")
         .withColumn(out_col, F.greatest(F.max(value_col).over(w), F.col("_carry")))
         .drop(BUCKET, "_carry")
     )
@@ -117,14 +105,12 @@ def sequence_number(
     """
     first = order_cols[0]
     b = bucketing or plan_buckets(df, first)
-    if b.single:
-        return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols)) - 1)
-    rows = df.withColumn(BUCKET, b.column(first))
+    rows = b.assign(df, first)
     summary = rows.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"))
     carry = _carry(summary, keys, "_bn", F.sum)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
     return (
-        _join_carry(rows, carry, keys)
+        rows.join(carry, [*keys, BUCKET], "left")
         .withColumn(out_col, F.coalesce(F.col("_carry"), F.lit(0)) + F.row_number().over(w) - 1)
         .drop(BUCKET, "_carry")
     )

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewise.functions.columns import literal_pattern
+
 
 def pivot_listed(
     df: DataFrame,
@@ -32,6 +34,21 @@ def pivot_listed(
     return wide.fillna(fill, subset=list(values)) if fill is not None else wide
 
 
+def distinct_names(values: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """A column name for each value, distinct without regard to case: repeats get the next free number."""
+    used = {t.lower() for t in taken} | {v.lower() for v in values}
+    names, seen = [], {t.lower() for t in taken}
+    for value in values:
+        name, number = value, 1
+        while name.lower() in (seen if number == 1 else used):
+            number += 1
+            name = f"{value}_{number}"
+        seen.add(name.lower())
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def pivot_discovered(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -46,18 +63,22 @@ def pivot_discovered(
     caps them at ``spark.sql.pivotMaxValues``), so this suits columns with a
     small fixed domain; for anything larger list the values explicitly.
 
-    Values that differ only in case give column names a case-insensitive
-    session cannot tell apart, so the gaps are filled under positional
-    temporary names and the value names restored afterwards.
+    Values that differ only in case would give column names that Spark and
+    most file formats cannot tell apart. In sorted order, the first keeps its
+    value as its name and the next get ``_2``, ``_3`` and so on. Every generated
+    column has its exact value as ``value`` in its metadata.
     """
     fn = getattr(F, agg)
     wide = df.groupBy(*group_cols).pivot(pivot_col).agg(fn(value_col))
-    if fill is None:
-        return wide
-    names = wide.columns
-    temp = [f"_pivot_{i}" for i in range(len(names))]
-    generated = temp[len(group_cols):]
-    return wide.toDF(*temp).fillna(fill, subset=generated).toDF(*names)
+    values = wide.columns[len(group_cols):]
+    temp = [f"_pivot_{i}" for i in range(len(values))]
+    wide = wide.toDF(*group_cols, *temp)
+    if fill is not None:
+        wide = wide.fillna(fill, subset=temp)
+    names = distinct_names(values, taken=group_cols)
+    return wide.select(
+        *group_cols, *[F.col(t).alias(n, metadata={"value": v}) for t, n, v in zip(temp, names, values)]
+    )
 
 
 def conditional_pivot(
@@ -119,7 +140,7 @@ def unpack_pairs(
     kv: str = ":",
 ) -> DataFrame:
     """Explode packed ``name:value`` text back into rows of name and typed value."""
-    part = F.explode(F.split(F.col(packed_col), sep)).alias("_part")
+    part = F.explode(F.split(F.col(packed_col), literal_pattern(sep))).alias("_part")
     return df.select(*keep, packed_col, part).select(
         *keep,
         F.split_part("_part", F.lit(kv), F.lit(1)).alias(name_col),

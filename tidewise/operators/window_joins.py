@@ -4,8 +4,8 @@ Rows of both sides are assigned to the epoch-aligned window of their own
 time, and the sides are joined on ``(keys, window_start)``. Per key and
 window this gives every pair when both sides have rows; the one-sided
 forms return the rows of one side whose key and window hold nothing on
-the other side (an anti join), padded with default values. The labelled
-form gets all three from a single full outer join.
+the other side (an anti join), padded with default values. The full form
+puts all three together, so a busy key and window can be split over tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tidewise.functions.times import floor_time
+from tidewise.operators.joins import outer_join
 
 _LW = "_wj_left_window"
 _RW = "_wj_right_window"
@@ -57,7 +58,7 @@ def window_join(
     if how == "right_only":
         return rf.join(lf, cond, "left_anti").drop(_RW)
     if how == "full":
-        return lf.join(rf, cond, "full").drop(_LW, _RW)
+        return outer_join(lf, rf, [(_LW, _RW), *keys], "full").drop(_LW, _RW)
     raise ValueError(f"unsupported window join {how!r}")
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.functions.columns import merge_columns, merge_columns_keep_nulls, split_column, split_column_strict
 from tidewise.functions.times import local_date
-from tidewise.operators.joins import STRATEGY_HINTS, equi_join, outer_join_with_defaults, strategy_used
+from tidewise.functions.udfs import flat_map
+from tidewise.operators.joins import STRATEGY_HINTS, equi_join, outer_join, outer_join_with_defaults, strategy_used
 from tidewise.sources.jdbc import JdbcSource, read_ranges
 from tidewise.sources.messages import app_events, payload_time, valid_browses, valid_clicks
 from tidewise.sources.tables import read_table
@@ -41,7 +45,11 @@ ORDER_OUT = ["line_no", "order_id", "product", "order_num"]
 def member_orders(members: DataFrame, orders: DataFrame, how: str, strategy: str | None = None) -> DataFrame:
     """Members joined with their order rows on user id; repeated keys multiply."""
     m, o = member_side(members), order_side(orders)
-    j = equi_join(m, o, [("user_id", "order_user_id")], how, strategy=strategy, build_side="left")
+    on = [("user_id", "order_user_id")]
+    if how in ("left", "full"):  # one member places a tenth of all orders
+        j = outer_join(m, o, on, how)
+    else:
+        j = equi_join(m, o, on, how, strategy=strategy, build_side="left")
     if how == "full":
         return j.select(
             F.col("user_id").alias("member_user_id"), "login", "member_name", "order_user_id", *ORDER_OUT
@@ -94,6 +102,16 @@ def member_order_strategy_join(spark: SparkSession, tables_dir: str, strategy: s
     return df
 
 
+def member_order_broadcast_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member-order inner join with the members replicated to all tasks."""
+    return member_order_strategy_join(spark, tables_dir, "broadcast")
+
+
+def member_order_hash_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member-order inner join with both sides partitioned by user and the members hashed."""
+    return member_order_strategy_join(spark, tables_dir, "shuffle_hash")
+
+
 def contact_merge(members: DataFrame) -> DataFrame:
     return members.select("user_id", *CONTACT_FIELDS, merge_columns(CONTACT_FIELDS).alias("value"))
 
@@ -112,6 +130,30 @@ def member_contact_merge_keep_nulls(spark: SparkSession, tables_dir: str) -> Dat
     return contact_merge_keep_nulls(read_members(spark, tables_dir, ["user_id", *CONTACT_FIELDS]))
 
 
+def render_contact(rows: pd.DataFrame) -> pd.Series:
+    """Name, age and phone of each row with ',' between; a missing field is the word null."""
+    fields = [rows[c].astype(object).where(rows[c].notna(), "null").astype(str) for c in CONTACT_FIELDS]
+    return fields[0].str.cat(fields[1:], sep=",")
+
+
+def member_contact_render_row(
+    spark: SparkSession, tables_dir: str, render: Callable[[pd.DataFrame], pd.Series] = render_contact
+) -> DataFrame:
+    """Each member's contact fields as one text, written by ``render`` from whole rows.
+
+    ``age`` and ``phone`` reach it as nullable whole numbers, never as fractions.
+    """
+
+    def rendered(batch: pd.DataFrame) -> pd.DataFrame:
+        rows = batch[CONTACT_FIELDS].astype({"age": "Int64", "phone": "Int64"})
+        return pd.DataFrame({"user_id": batch["user_id"], "value": render(rows)})
+
+    # Whole numbers travel as text, since pandas turns a number column with gaps into fractions.
+    members = read_members(spark, tables_dir, ["user_id", *CONTACT_FIELDS])
+    texts = members.select("user_id", "name", F.col("age").cast("string"), F.col("phone").cast("string"))
+    return flat_map(texts, rendered, "user_id bigint, value string")
+
+
 def contact_split(contacts: DataFrame, width: int | None = None) -> DataFrame:
     """``user_id``, ``value`` and ``col_0..`` split from ``value``; the widest row sets the width."""
     return split_column(contacts.select("user_id", "value"), "value", ",", width)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.functions.times import floor_time
 from tidewise.operators.ordered import running_max
-from tidewise.operators.window_joins import window_join
+from tidewise.operators.window_joins import window_cogroup, window_join
 from tidewise.sources.lines import split_ticks, timed_ticks
 from tidewise.sources.tables import read_table
 
@@ -47,6 +50,7 @@ def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def trade_quote_join(trades: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
     """Trades and quotes of one code in the same 3 s window, in the padded, labelled shape."""
+    trades, quotes = trades.drop("line_no"), quotes.drop("line_no")
     j = window_join(trades, quotes, [("tx_code", "md_code")], "tx_time", "md_time", WINDOW, how)
     if how == "inner":
         return j.select(
@@ -105,10 +109,34 @@ def trade_quote_window_right_only(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def trade_quote_window_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs, lone trades and lone quotes from one full outer join on code and window."""
+    """Pairs, lone trades and lone quotes of each code and window."""
     return trade_quote_join(*_sides(spark, tables_dir), "full")
 
 
+def label_window(trades: pd.DataFrame, quotes: pd.DataFrame) -> pd.DataFrame:
+    """All pairs of one code and window, or the lone rows of the only side that is there."""
+    label = INNER_LABEL if len(trades) and len(quotes) else LEFT_LABEL if len(trades) else RIGHT_LABEL
+    tx = trades[["tx_code", "tx_time_text", "tx_value"]].set_axis(["code", "tx_time", "tx_value"], axis=1)
+    md = quotes[["md_code", "md_time_text", "md_value"]].set_axis(["code", "md_time", "md_value"], axis=1)
+    if label == INNER_LABEL:
+        rows = tx.merge(md, on="code")
+    else:
+        rows = tx.assign(md_time="", md_value=0.0) if len(trades) else md.assign(tx_time="", tx_value=0.0)
+    return rows.assign(label=label)[OUT]
+
+
+def trade_quote_window_cogroup(
+    spark: SparkSession,
+    tables_dir: str,
+    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame] = label_window,
+    schema: str = "code string, tx_time string, md_time string, tx_value double, md_value double, label string",
+) -> DataFrame:
+    """``fn`` called once per code and window with its trades and quotes; either may be empty."""
+    trades, quotes = _sides(spark, tables_dir)
+    # The functions read the times as written; instants would only add to what each group holds.
+    return window_cogroup(trades, quotes, [("tx_code", "md_code")], "tx_time", "md_time", WINDOW, fn, schema)
+
+
 def match_rate(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per code: trades, trades whose window holds a quote of the code, and the share."""
     quoted = quotes.select(F.col("md_code").alias("_code"), floor_time("md_time", WINDOW).alias("_w")).distinct()

@@ -39,13 +39,18 @@ def text_schema(fields: Sequence[str]) -> T.StructType:
 
 
 def payload(value: Column | str, fields: Sequence[str]) -> Column:
-    """Struct of the declared text ``fields`` decoded from a binary or text JSON payload."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(
-        v.cast("string"),
-        text_schema(fields),
-        {"mode": "PERMISSIVE", "allowSingleQuotes": "true"},
-    )
+    """Struct of the declared text ``fields`` decoded from a binary or text JSON payload.
+
+    Null unless the payload is one JSON object and nothing else. The parser stops at
+    the end of the first value, so the payload is read as the only element of an array.
+    """
+    v = (F.col(value) if isinstance(value, str) else value).cast("string")
+    whole = F.when(F.rtrim(v).endswith("}"), F.concat(F.lit("["), v, F.lit("]")))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}
+    parsed = F.from_json(whole, T.ArrayType(text_schema(fields)), options)
+    # Filtering a one-element array reads the parsed value twice but parses it once.
+    single = F.filter(F.array(parsed), lambda found: F.size(found) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def evaluate_once(df: DataFrame, keep: Sequence[str], fields: Column) -> DataFrame:

@@ -139,16 +139,18 @@ def running_window_totals_stream(
             open_windows = dict(zip(list(starts), list(counts)))
         else:
             open_windows, total = {}, 0
+        # Spark's own watermark trails by a window's length, see below.
+        wm = state.getCurrentWatermarkMs()
+        wm = wm + size_ms if wm > 0 else 0
         if not state.hasTimedOut:
             for pdf in frames:
                 t = (pdf[ts].astype("int64") // _NS_PER_MS).to_numpy()
                 # Every window start containing t: the last aligned start, then one slide back at a time.
                 starts = ((t // slide_ms) * slide_ms)[:, None] - np.arange(per_row)[None, :] * slide_ms
-                inside = starts > (t - size_ms)[:, None]
+                inside = (starts > (t - size_ms)[:, None]) & (starts + size_ms > wm)
                 values, counts = np.unique(starts[inside], return_counts=True)
                 for v, c in zip(values.tolist(), counts.tolist()):
                     open_windows[v] = open_windows.get(v, 0) + c
-        wm = state.getCurrentWatermarkMs()
         out = []
         for s in sorted(open_windows):
             if s + size_ms <= wm:
@@ -157,7 +159,7 @@ def running_window_totals_stream(
                 out.append((k[0], s, s + size_ms, c, total))
         if open_windows:
             state.update((list(open_windows.keys()), list(open_windows.values()), total))
-            state.setTimeoutTimestamp(min(open_windows) + size_ms)
+            state.setTimeoutTimestamp(max(1, min(open_windows)))
         else:
             state.update(([], [], total))
         yield pd.DataFrame(
@@ -168,8 +170,11 @@ def running_window_totals_stream(
             columns=[key, "window_start", "window_end", "window_count", "running_total"],
         )
 
+    # Spark drops rows older than its watermark. Held back by a window's length, that only
+    # drops rows whose windows have all closed.
+    held_back = f"{(duration_micros(delay) + duration_micros(size)) // MICROS_PER_MS} milliseconds"
     return (
-        stream.withWatermark(ts, delay)
+        stream.withWatermark(ts, held_back)
         .groupBy(key)
         .applyInPandasWithState(
             step,
