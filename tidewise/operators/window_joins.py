@@ -10,11 +10,15 @@ puts all three together, so a busy key and window can be split over tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewise.functions.times import floor_time
+from tidewise.functions.udfs import flat_map
 from tidewise.operators.joins import outer_join
 
 _LW = "_wj_left_window"
@@ -62,6 +66,41 @@ def window_join(
     raise ValueError(f"unsupported window join {how!r}")
 
 
+def window_cogroup_rows(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[tuple[str, str]],
+    left_ts: str,
+    right_ts: str,
+    size: str | int,
+    fn: Callable[[list[dict], list[dict]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Call ``fn(left_rows, right_rows)`` once per key and window; either side may be empty.
+
+    Like :func:`window_cogroup`, but with plain rows instead of pandas frames, and many
+    groups in each batch sent to Python: the better choice for many small groups. ``fn``
+    returns tuples in the order of ``schema``. A group must fit in memory.
+    """
+    columns = T.StructType.fromDDL(schema).names
+    names = [f"_key_{i}" for i in range(len(keys))]
+
+    def side(df: DataFrame, own: Sequence[str], ts: str, here: str, there: DataFrame, other: str) -> DataFrame:
+        none = F.lit(None).cast(there.schema)
+        key = [F.col(k).alias(n) for k, n in zip(own, names)]
+        return df.select(*key, floor_time(ts, size).alias(_LW), F.struct(*df.columns).alias(here), none.alias(other))
+
+    both = side(left, [k for k, _ in keys], left_ts, "l", right, "r").unionByName(
+        side(right, [k for _, k in keys], right_ts, "r", left, "l")
+    )
+    groups = both.groupBy(*names, _LW).agg(F.collect_list("l").alias("l"), F.collect_list("r").alias("r"))
+
+    def run(batch: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([row for l, r in zip(batch["l"], batch["r"]) for row in fn(list(l), list(r))], columns=columns)
+
+    return flat_map(groups.select("l", "r"), run, schema)
+
+
 def window_cogroup(
     left: DataFrame,
     right: DataFrame,

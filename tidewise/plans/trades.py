@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.functions.times import floor_time
 from tidewise.operators.ordered import running_max
-from tidewise.operators.window_joins import window_cogroup, window_join
+from tidewise.operators.window_joins import window_cogroup_rows, window_join
 from tidewise.sources.lines import split_ticks, timed_ticks
 from tidewise.sources.tables import read_table
 
@@ -113,28 +112,27 @@ def trade_quote_window_labelled(spark: SparkSession, tables_dir: str) -> DataFra
     return trade_quote_join(*_sides(spark, tables_dir), "full")
 
 
-def label_window(trades: pd.DataFrame, quotes: pd.DataFrame) -> pd.DataFrame:
+def label_window(trades: list[dict], quotes: list[dict]) -> Iterator[tuple]:
     """All pairs of one code and window, or the lone rows of the only side that is there."""
-    label = INNER_LABEL if len(trades) and len(quotes) else LEFT_LABEL if len(trades) else RIGHT_LABEL
-    tx = trades[["tx_code", "tx_time_text", "tx_value"]].set_axis(["code", "tx_time", "tx_value"], axis=1)
-    md = quotes[["md_code", "md_time_text", "md_value"]].set_axis(["code", "md_time", "md_value"], axis=1)
-    if label == INNER_LABEL:
-        rows = tx.merge(md, on="code")
-    else:
-        rows = tx.assign(md_time="", md_value=0.0) if len(trades) else md.assign(tx_time="", tx_value=0.0)
-    return rows.assign(label=label)[OUT]
+    if trades and quotes:
+        for t in trades:
+            for q in quotes:
+                yield t["tx_code"], t["tx_time_text"], q["md_time_text"], t["tx_value"], q["md_value"], INNER_LABEL
+    for t in trades if not quotes else []:
+        yield t["tx_code"], t["tx_time_text"], "", t["tx_value"], 0.0, LEFT_LABEL
+    for q in quotes if not trades else []:
+        yield q["md_code"], "", q["md_time_text"], 0.0, q["md_value"], RIGHT_LABEL
 
 
 def trade_quote_window_cogroup(
     spark: SparkSession,
     tables_dir: str,
-    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame] = label_window,
+    fn: Callable[[list[dict], list[dict]], Iterable[tuple]] = label_window,
     schema: str = "code string, tx_time string, md_time string, tx_value double, md_value double, label string",
 ) -> DataFrame:
     """``fn`` called once per code and window with its trades and quotes; either may be empty."""
     trades, quotes = _sides(spark, tables_dir)
-    # The functions read the times as written; instants would only add to what each group holds.
-    return window_cogroup(trades, quotes, [("tx_code", "md_code")], "tx_time", "md_time", WINDOW, fn, schema)
+    return window_cogroup_rows(trades, quotes, [("tx_code", "md_code")], "tx_time", "md_time", WINDOW, fn, schema)
 
 
 def match_rate(trades: DataFrame, quotes: DataFrame) -> DataFrame:
