@@ -27,7 +27,7 @@ def test_published_json_parses_back_to_the_decoded_browses(spark, d):
 
 def test_discovered_pivot_unpivots_to_the_ledger_sums(spark, d):
     wide = income.income_pivot_discovered(spark, d)
-    names = wide.columns
+    names = ["month", *[f.metadata["value"] for f in wide.schema[1:]]]
     temp = wide.toDF("month", *[f"c{i}" for i in range(1, len(names))])
     long = temp.unpivot(["month"], [f"c{i}" for i in range(1, len(names))], "k", "income")
     key = lambda r: tuple((v is not None, repr(v)) for v in r)
