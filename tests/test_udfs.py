@@ -3,7 +3,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import epoch
 from tidewise.functions.times import parse_local_time
-from tidewise.functions.udfs import call_registered, flat_map, register_zoned_parser, row_function
+from tidewise.functions.udfs import (
+    call_registered,
+    flat_map,
+    flat_map_rows,
+    register_local_instant,
+    register_zoned_parser,
+    row_function,
+)
 
 
 def test_registered_parser_agrees_with_builtin(spark):
@@ -36,3 +43,26 @@ def test_flat_map(spark):
 
     got = sorted(tuple(r) for r in flat_map(df, words, "n long, word string").collect())
     assert got == [(1, "a"), (1, "b"), (3, "c")]
+
+
+def test_local_instant_called_from_sql_text(spark):
+    name = register_local_instant(spark, "instant_test")
+
+    def read(text, pattern, zone):
+        return spark.sql(f"SELECT unix_micros({name}(:t, :p, :z)) AS x", args={"t": text, "p": pattern, "z": zone}).first().x
+
+    seconds = "yyyy-MM-dd HH:mm:ss"
+    assert read("2020-12-21 17:30:00", seconds, "GMT+8") == 1608543000 * 10**6
+    assert read("2020-12-21 09:30:00", seconds, "UTC") == 1608543000 * 10**6
+    assert read("21.12.2020 09:30:00.250", "dd.MM.yyyy HH:mm:ss.SSS", "UTC") == 1608543000 * 10**6 + 250_000
+    for text in ("2020-12-21 17:30", "2020-02-30 00:00:00", "+12020-12-21 17:30:00", "2020-12-21 17:30:00 ", "", None):
+        assert read(text, seconds, "GMT+8") is None
+    assert read("21x12.2020", "dd.MM.yyyy", "UTC") is None
+    # Clocks in Berlin went from 02:00 to 03:00 that night.
+    assert read("2021-03-28 02:30:00", seconds, "Europe/Berlin") is None
+
+
+def test_flat_map_rows_keeps_microseconds(spark):
+    df = spark.sql("SELECT n, timestamp_micros(1608543000123456) AS t FROM VALUES (0L), (2L), (1L) AS v(n)")
+    got = flat_map_rows(df, lambda n, t: [(i, t) for i in range(n)], "i long, t timestamp")
+    assert sorted(tuple(r) for r in got.selectExpr("i", "unix_micros(t)").collect()) == [(i, 1608543000123456) for i in (0, 0, 1)]

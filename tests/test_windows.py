@@ -5,7 +5,7 @@ from tests.helpers import epoch, rows
 from tidewise.operators.lateness import classify_lateness, watermark_trace, window_end_late
 from tidewise.operators.ordered import Bucketing, count_windows, plan_buckets, running_max, sequence_number
 from tidewise.operators.sessions import sessionize
-from tidewise.operators.window_functions import Accumulator, running_totals, window_aggregate, window_apply, window_reduce
+from tidewise.operators.window_functions import Accumulator, Field, running_totals, window_aggregate, window_apply, window_reduce
 from tidewise.operators.window_joins import window_cogroup, window_join
 from tidewise.operators.windows import pane_sums, window_concat, window_rows, windowed_agg
 
@@ -90,10 +90,18 @@ def test_window_rows_and_concat(spark):
     assert got[epoch(0)] == "x-y-z" and got[epoch(-2)] == "x" and got[epoch(1)] == "y-z"
 
 
+def test_accumulator_of_two_fields_gives_a_mean(spark):
+    df = spark.createDataFrame([(epoch(1), 2), (epoch(2), 4), (epoch(3), None), (epoch(16), 9)], "t timestamp, v long")
+    mean = Accumulator(
+        {"sum": Field(F.col("v"), start=F.lit(0)), "n": Field(F.lit(1))}, lambda total: total["sum"] / total["n"]
+    )
+    assert rows(window_aggregate(df, "t", "15 seconds", mean), "value") == [(2.0,), (9.0,)]
+
+
 def test_window_fold_accumulator_apply(spark):
     w = word_rows(spark)
     red = window_reduce(w, "ts", "15 seconds", F.lit(1), "sum", ["word"], "5 seconds", "n")
-    acc = window_aggregate(w, "ts", "15 seconds", Accumulator(F.lit(0), F.lit(1)), ["word"], "5 seconds", "n")
+    acc = window_aggregate(w, "ts", "15 seconds", Accumulator({"n": Field(F.lit(1))}, lambda total: total["n"]), ["word"], "5 seconds", "n")
     assert rows(red) == rows(acc)
 
     def apply(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -1,18 +1,19 @@
-"""User functions: a registered scalar function, a whole-row function, and a row-to-rows function.
+"""User functions: registered scalar functions, a whole-row function, and row-to-rows functions.
 
-Built-in expressions stay the fast path; these exist for logic that has no
-built-in form. All three run vectorised over Arrow batches in the Python
-workers, never one row at a time.
+Built-in expressions stay the fast path; the Python ones exist for logic that has no
+built-in form. Rows travel to and from the Python workers in Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def zoned_text_to_instant(pattern: str = "%Y-%m-%d %H:%M:%S", zone: str = "Asia/Shanghai"):
@@ -34,6 +35,30 @@ def register_zoned_parser(spark: SparkSession, name: str = "zoned_to_timestamp",
     return spark.udf.register(name, zoned_text_to_instant(**kwargs))
 
 
+# Reads the text as if at UTC, then as a clock in the zone. The parser alone accepts signs, long
+# years and short fractions, so the text must also have the pattern's shape. A time that a clock
+# skips in that zone doesn't come back unchanged, and gives null.
+LOCAL_INSTANT_SQL = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING, pattern STRING, zone STRING) RETURNS TIMESTAMP
+RETURN CASE
+  WHEN text RLIKE concat(r'\A', regexp_replace(regexp_replace(pattern, r'([^A-Za-z0-9 ])', r'\\$1'), '[A-Za-z]', '[0-9]'), r'\z')
+   AND from_utc_timestamp(to_utc_timestamp(try_to_timestamp(concat(text, ' +00:00'), concat(pattern, ' XXX')), zone), zone)
+       = try_to_timestamp(concat(text, ' +00:00'), concat(pattern, ' XXX'))
+  THEN to_utc_timestamp(try_to_timestamp(concat(text, ' +00:00'), concat(pattern, ' XXX')), zone)
+END
+"""
+
+
+def register_local_instant(spark: SparkSession, name: str = "local_instant") -> str:
+    """Register ``name(text, pattern, zone)`` for SQL text: the instant at which a clock in ``zone`` shows ``text``.
+
+    Null text, and text that doesn't read exactly in ``pattern``, give null. The session's
+    time zone plays no part. It is a SQL function, so Spark compiles it into the query.
+    """
+    spark.sql(LOCAL_INSTANT_SQL.format(name=name))
+    return name
+
+
 def call_registered(name: str, *cols: Column | str) -> Column:
     """Call a function registered with ``spark.udf.register`` by its name."""
     return F.call_udf(name, *[F.col(c) if isinstance(c, str) else c for c in cols])
@@ -66,3 +91,18 @@ def flat_map(
             yield fn(b)
 
     return df.mapInPandas(run, schema)
+
+
+def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Turn each row into any number of rows: ``fn`` gets one row's values and returns tuples of ``schema``.
+
+    Timestamps reach ``fn`` with their zone and are exact to the microsecond.
+    """
+    out = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [row for values in zip(*[c.to_pylist() for c in batch.columns]) for row in fn(*values)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], f.type) for i, f in enumerate(out)], schema=out)
+
+    return df.mapInArrow(run, schema)

@@ -69,19 +69,25 @@ def running_max(
     keys: Sequence[str] = (),
     include_current: bool = False,
     bucketing: Bucketing | None = None,
+    include_ties: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows before this one in ``order_col`` order.
 
     With ``include_current`` the row itself counts too. Nulls are ignored;
     the result is null while no earlier value exists. ``order_col`` must be
-    an integer column with unique values per key.
+    an integer column, with unique values per key unless ``include_ties`` is
+    set: then all rows of an equal order value count, this one included.
     """
     b = bucketing or plan_buckets(df, order_col)
     end = 0 if include_current else -1
     rows = b.assign(df, order_col)
     summary = rows.groupBy(*keys, BUCKET).agg(F.max(value_col).alias("_bmax"))
     carry = _carry(summary, keys, "_bmax", F.max)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order_col)
+    if include_ties:
+        w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        w = w.rowsBetween(Window.unboundedPreceding, end)
     return (
         rows.join(carry, [*keys, BUCKET], "left")
         .withColumn(out_col, F.greatest(F.max(value_col).over(w), F.col("_carry")))

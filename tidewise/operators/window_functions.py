@@ -43,19 +43,39 @@ def window_reduce(
 
 
 @dataclass(frozen=True)
-class Accumulator:
-    """An aggregate given as create, add, merge and result steps.
+class Field:
+    """One field of an accumulator.
 
-    ``add`` is each row's contribution; ``merge`` names the associative
-    operation that combines contributions and partial accumulators (one of
-    :data:`FOLDS`); ``zero`` is the value of an accumulator with nothing
-    added; ``result`` maps the final accumulator to the reported value.
+    ``start`` is its value with nothing added, ``add`` is each row's contribution, and
+    ``merge`` names the associative operation that combines contributions and partial
+    values (one of :data:`FOLDS`). Structs compare field by field, so ``min`` and ``max``
+    over a struct also find the row that comes first or last.
     """
 
-    zero: Column
     add: Column
     merge: str = "sum"
-    result: Callable[[Column], Column] = staticmethod(lambda acc: acc)
+    start: Column | None = None
+
+    def folded(self) -> Column:
+        if self.merge not in FOLDS:
+            raise ValueError(f"unknown fold {self.merge!r}; use one of {sorted(FOLDS)}")
+        value = FOLDS[self.merge](self.add)
+        return value if self.start is None else F.coalesce(value, self.start)
+
+
+@dataclass(frozen=True)
+class Accumulator:
+    """An aggregate of the caller's own: named fields, and the result made from their final values.
+
+    Spark folds each task's rows first and merges the partial values after the shuffle.
+    """
+
+    fields: dict[str, Field]
+    result: Callable[[dict[str, Column]], Column]
+
+    def column(self) -> Column:
+        """The aggregate as an expression for ``groupBy(...).agg``."""
+        return self.result({name: field.folded() for name, field in self.fields.items()})
 
 
 def window_aggregate(
@@ -68,8 +88,7 @@ def window_aggregate(
     out_col: str = "value",
 ) -> DataFrame:
     """Run ``acc`` per key and window as a partial-then-final aggregation."""
-    folded = F.coalesce(FOLDS[acc.merge](acc.add), acc.zero)
-    return windowed_agg(df, ts, size, [acc.result(folded).alias(out_col)], keys, slide)
+    return windowed_agg(df, ts, size, [acc.column().alias(out_col)], keys, slide)
 
 
 def window_apply(

@@ -8,15 +8,22 @@ they sum each line's word count, so their cost follows lines, not words.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.functions.text import SINGLE_SPACE, WHITESPACE_RUN, space_words, split_words, tokenize
+from tidewise.functions.udfs import flat_map_rows
 from tidewise.operators.ordered import count_windows
 from tidewise.operators.sessions import sessionize
-from tidewise.operators.window_functions import Accumulator, running_totals, window_aggregate, window_reduce
+from tidewise.operators.window_functions import Accumulator, Field, running_totals, window_aggregate, window_reduce
 from tidewise.operators.windows import pane_sums, window_concat, window_rows, windowed_agg
-from tidewise.sources.tables import read_table
+from tidewise.sinks.files import new_folder
+from tidewise.sources.tables import read_table, table_path, table_schema
+from tidewise.streaming.count_groups import run_count_groups
+from tidewise.streaming.io import read_folder_stream
 
 TUMBLE = "15 seconds"
 SLIDE = "5 seconds"
@@ -116,7 +123,8 @@ def word_window_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def occurrences() -> Accumulator:
     """Counts occurrences: starts at 0, adds 1 per row, merges partial counts by addition."""
-    return Accumulator(zero=F.lit(0).cast("bigint"), add=F.lit(1).cast("bigint"), merge="sum")
+    ones = Field(add=F.lit(1).cast("bigint"), merge="sum", start=F.lit(0).cast("bigint"))
+    return Accumulator({"count": ones}, lambda total: total["count"])
 
 
 def word_window_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,3 +204,49 @@ def chat_word_count_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_counts(arrival_words(read_chat(spark, tables_dir)), COMPLETE_WINDOW).select(
         "window_start", "window_end", "word", "count"
     )
+
+
+def _count_stream(spark: SparkSession, tables_dir: str, keys: Sequence[str]) -> DataFrame:
+    """Run the live count over all chat lines that are there, and read what it wrote."""
+    # As a pattern, the path may name a single file as well as a folder.
+    path = f"{table_path(tables_dir, 'chat_lines')[:-1]}[t]"
+    lines = read_folder_stream(spark, path, table_schema(spark, tables_dir, "chat_lines"))
+    folder = new_folder(spark, "word-count")
+    out = f"{folder}/groups"
+    query = run_count_groups(
+        words(lines), keys, ["line_no", "position"], COUNT_WINDOW, out, f"{folder}/state", f"{folder}/checkpoint", {"availableNow": True}
+    )
+    query.awaitTermination()
+    place = "struct<line_no:bigint,position:int>"
+    schema = "".join(f"{k} string, " for k in keys) + f"group_index bigint, first {place}, last {place}, count bigint"
+    found = spark.read.schema(schema).parquet(out)
+    return found.select(
+        *keys, "group_index", F.col("first.line_no").alias("first_line_no"), F.col("last.line_no").alias("last_line_no"), "count"
+    )
+
+
+def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fifth occurrence of each word, reported by the live job."""
+    return _count_stream(spark, tables_dir, ["word"])
+
+
+def word_count_stream_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fifth word over the whole chat, reported by the live job."""
+    return _count_stream(spark, tables_dir, [])
+
+
+def spaced_words(text: str | None, stamp: dt.datetime) -> Iterator[tuple]:
+    """The words between single spaces, each with its line's stamp."""
+    for word in (text or "").split(" "):
+        if word:
+            yield word, stamp
+
+
+def chat_word_flat_map(
+    spark: SparkSession,
+    tables_dir: str,
+    fn: Callable[[str | None, dt.datetime], Iterable[tuple]] = spaced_words,
+    schema: str = "word string, ts timestamp",
+) -> DataFrame:
+    """Each chat line turned into any number of rows by ``fn``, which gets its text and arrival stamp."""
+    return flat_map_rows(read_table(spark, tables_dir, "chat_lines", ["value", "ts"]), fn, schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewise.operators.joins import grid
@@ -101,3 +101,14 @@ def income_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ledger(spark, tables_dir).orderBy(
         F.col("month").asc_nulls_first(), F.col("income").desc_nulls_last(), F.col("entry_id").asc()
     )
+
+
+def income_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Income of every month and project, 0 where the ledger has none, and each project's running total."""
+    ledger = read_ledger(spark, tables_dir)
+    cells = ledger.where(F.col("month").isNotNull()).groupBy("month", "project").agg(F.sum("income").alias("income"))
+    filled = month_project_grid(ledger).join(cells, ["month", "project"], "left")
+    filled = filled.select("month", "project", F.coalesce("income", F.lit(0).cast("bigint")).alias("income"))
+    # One row per month and project: a project's scan is as long as the number of months.
+    so_far = Window.partitionBy("project").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.withColumn("running_income", F.sum("income").over(so_far))

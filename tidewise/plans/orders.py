@@ -201,3 +201,29 @@ def order_watermark_trace(spark: SparkSession, tables_dir: str, delay: str | int
     return watermark_trace(read_orders(spark, tables_dir, ["line_no", "dt"]), "line_no", "dt", delay).select(
         "line_no", "dt", "watermark", "behind"
     )
+
+
+def reconcile(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order id: its order rows, its payments, the cents paid, and what is missing.
+
+    Both sides are counted in one aggregation, so rows that were sent again don't multiply amounts.
+    """
+    none = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    rows = orders.select("order_id", one.alias("order_rows"), none.alias("payments"), none.alias("paid_cents")).unionByName(
+        payments.select("order_id", none.alias("order_rows"), one.alias("payments"), F.col("pay_cents").alias("paid_cents"))
+    )
+    totals = rows.groupBy("order_id").agg(
+        F.sum("order_rows").alias("order_rows"),
+        F.sum("payments").alias("payments"),
+        F.coalesce(F.sum("paid_cents"), none).alias("paid_cents"),
+    )
+    status = F.when(F.col("order_rows") == 0, "unknown_order").when(F.col("payments") == 0, "unpaid").otherwise("paid")
+    return totals.withColumn("status", status)
+
+
+def order_payment_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders against payments: paid, unpaid, and payments for unknown orders."""
+    return reconcile(
+        read_orders(spark, tables_dir, ["order_id"]), read_payments(spark, tables_dir, ["order_id", "pay_cents"])
+    )

@@ -83,6 +83,17 @@ JOB_SQL = {
     "word_window_apply_text": "chat_word_window_apply_text",
     "word_window_running_totals": "chat_word_window_running_totals",
     "trade_quote_window_labelled": "trades_quote_window_labelled",
+    "trade_quote_window_cogroup": "trades_quote_window_labelled",
+    "trade_prevailing_quote": "trades_prevailing_quote",
+    "trade_price_daily": "trades_price_daily",
+    "member_contact_render_row": "members_contact_merge_keep_nulls",
+    "order_payment_reconcile": "orders_payment_reconcile",
+    "income_report": "income_report",
+    "word_count_stream": "chat_word_count_keyed",
+    "word_count_stream_global": "chat_word_count_global",
+    "chat_word_flat_map": "chat_word_flat_map",
+    "event_time_normalize": "events_time_normalize",
+    "activity_landing": "activity_landing",
 }
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewise.functions.times import floor_time
+from tidewise.functions.times import floor_time, local_date
+from tidewise.operators.asof import asof_join
 from tidewise.operators.ordered import running_max
+from tidewise.operators.window_functions import Accumulator, Field
 from tidewise.operators.window_joins import window_cogroup_rows, window_join
 from tidewise.sources.lines import split_ticks, timed_ticks
 from tidewise.sources.tables import read_table
@@ -183,3 +185,54 @@ def punctuated_watermark(raw: DataFrame) -> DataFrame:
 
 def trade_punctuated_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punctuated_watermark(read_lines(spark, tables_dir, "trade_lines"))
+
+
+def trade_prevailing_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade with the quote in force: its code's latest quote at or before the trade's time.
+
+    Of quotes with an equal time, the one that arrived last counts.
+    """
+    trades, quotes = _sides(spark, tables_dir)
+    quotes = quotes.select(F.col("line_no").alias("quote_line_no"), "md_time", "md_code", "md_value")
+    found = asof_join(
+        trades.drop("tx_time_text"), quotes, [("tx_code", "md_code")], "tx_time", "md_time", "quote_line_no"
+    )
+    return found.select(
+        "line_no", F.col("tx_code").alias("code"), "tx_time", "tx_value", "quote_line_no", "md_time", "md_value"
+    )
+
+
+def price_summary() -> Accumulator:
+    """Open, high, low, close and mean price, and the number of trades."""
+    price, line = F.col("tx_value"), F.struct("tx_time", "line_no", "tx_value")
+
+    def result(f: dict[str, Column]) -> Column:
+        # Rounding of the sum must not take the mean out of the range of the prices.
+        mean = F.least(F.greatest(f["sum"] / f["trades"], f["low"]), f["high"])
+        return F.struct(
+            f["first"]["tx_value"].alias("open"),
+            f["high"].alias("high"),
+            f["low"].alias("low"),
+            f["last"]["tx_value"].alias("close"),
+            mean.alias("mean_price"),
+            f["trades"].alias("trades"),
+        )
+
+    return Accumulator(
+        {
+            "first": Field(line, "min"),
+            "last": Field(line, "max"),
+            "high": Field(price, "max"),
+            "low": Field(price, "min"),
+            "sum": Field(price),
+            "trades": Field(F.lit(1).cast("bigint")),
+        },
+        result,
+    )
+
+
+def trade_price_daily(spark: SparkSession, tables_dir: str, summary: Accumulator | None = None) -> DataFrame:
+    """Trades of each code and local day, summed up by an aggregate whose result is a struct."""
+    trades = trade_parse(spark, tables_dir)
+    days = trades.groupBy(F.col("tx_code").alias("code"), local_date("tx_time").alias("day"))
+    return days.agg((summary or price_summary()).column().alias("_found")).select("code", "day", "_found.*")

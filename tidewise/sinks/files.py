@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder that the driver and all executors share.
+
+    It lies in the cluster's ``spark.checkpoint.dir``; in a temporary folder only where
+    none is set, as in a local session.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="tidewise-")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def write_text(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one line per row of ``column`` to the text folder ``path``, replacing earlier output."""
     df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
