@@ -2,20 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's ``spark.checkpoint.dir``; a temporary folder only where none is set, as in a local session."""
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        folder = tempfile.mkdtemp(prefix="tidewise-")
-    return folder
+from tidewise.sinks.files import new_folder
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -24,7 +13,6 @@ def stored(df: DataFrame) -> DataFrame:
     Later steps neither recompute it nor depend on the executors that made it,
     and Spark plans them with its real size.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/tidewise-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "tidewise")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
