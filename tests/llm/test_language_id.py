@@ -18,7 +18,7 @@ def test_odd_texts(spark):
     table = docs(spark, {i: "the cat and the dog" for i in range(5)}).withColumn("lang", F.lit("en"))
     table = table.union(docs(spark, {9: "der Hund und die Katze"}).withColumn("lang", F.lit("de")))
     model = train(table)
-    assert model.predict(None) == model.predict("12 !") == model.predict("") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 ½ ² !") == model.predict("") == ("und", 0.0)
     assert model.predict("Der Hund " * 50_000)[0] == "de" and model.predict("the dog")[0] == "en"
     rows = docs(spark, [(1, None), (1, "the cat"), (None, "und die")]).select(predicted(spark, model, F.col("text")).alias("p"))
     assert sorted(r.p.lang_pred for r in rows.collect()) == ["de", "en", "und"]

@@ -21,7 +21,6 @@ SMOOTHING = 0.5
 UNKNOWN = "und"
 
 _PIECE = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -50,7 +49,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most probable language and its probability; ``und`` and 0 for a text without a letter."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total = self.log_priors.copy()
         for buckets in grams(text):
