@@ -1,6 +1,7 @@
 import os
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.helpers import epoch, rows
 from tests.streamutil import drop_file, run_available
@@ -86,3 +87,16 @@ def test_stream_table_enrichment_and_windowed_pivot(spark, scratch_dir):
     run_available(q)
     got = rows(spark.read.parquet(rout), "room_id", "window_start", "joinroom_uv", "exitroom_uv")
     assert got == [("001", epoch(0), 5, 0), ("002", epoch(10), 0, 2)]
+
+
+def test_machine_clock_windows_lose_no_visitor_across_a_restart(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "rooms"), os.path.join(scratch_dir, "changes")
+    checkpoint = io.checkpoint_location(spark, "clock-" + os.path.basename(scratch_dir))
+    for i in range(4):
+        drop_file(src, i, pa.table({"room_id": ["001", "002"], "action": ["joinroom", "exitroom"], "uv": pa.array([i + 1, 1], pa.int64())}))
+        if i % 2:
+            stream = io.read_folder_stream(spark, src, spark.read.parquet(src).schema, max_files_per_trigger=1)
+            run_available(jobs.run_room_clock_windows(stream, out, checkpoint, {"availableNow": True}))
+    # Totals only grow within a window, so the highest is the last one.
+    last = spark.read.parquet(out).groupBy("room_id", "window_start").agg(F.max("joinroom_uv").alias("j"), F.max("exitroom_uv").alias("e"))
+    assert rows(last.groupBy("room_id").agg(F.sum("j").alias("j"), F.sum("e").alias("e")), "room_id", "j", "e") == [("001", 10, 0), ("002", 0, 4)]

@@ -50,11 +50,13 @@ def conditional_sums_by_window(
     return _flat(s.groupBy(window_col(ts, size).alias("_w"), *keys).agg(*sums), keys)
 
 
-def room_uv_by_processing_time(stream: DataFrame, size: str = "10 seconds") -> DataFrame:
+def room_uv_by_processing_time(stream: DataFrame, size: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
     """Per room and window of the processing clock, one visitor total per known action.
 
-    Spark's watermark moves only when rows arrive, so run it in update mode
-    to see the last window of an idle stream.
+    Every row of a micro-batch has that batch's clock, so none is late. ``delay`` covers a
+    clock that was set back between two batches; after it, Spark drops a window's state.
+    The watermark moves only when rows arrive, so run it in update mode to see the last
+    window of an idle stream.
     """
     clocked = stream.withColumn("processed_at", F.current_timestamp())
-    return conditional_sums_by_window(clocked, "processed_at", size, ["room_id"], action_uv_sums())
+    return conditional_sums_by_window(clocked, "processed_at", size, ["room_id"], action_uv_sums(), delay)
