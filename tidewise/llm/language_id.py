@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,13 @@ MAX_TEXTS = 5_000
 SMOOTHING = 0.5
 UNKNOWN = "und"
 
-_PIECE = 1 << 16
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_PIECE = 1 << 14
+
+
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), dtype=bool)
 
 
 def grams(text: str) -> Iterator[np.ndarray]:
@@ -31,8 +37,11 @@ def grams(text: str) -> Iterator[np.ndarray]:
     tell languages apart.
     """
     for at in range(0, len(text), _PIECE):
-        piece = _NOT_LETTERS.sub(" ", f" {text[at : at + _PIECE].lower()} ")
-        codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+        piece = f" {text[at : at + _PIECE].lower()} "
+        codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        letter = _letters()[codes]
+        first = np.append(True, letter[:-1])  # of a run of other characters
+        codes = np.where(letter, codes, 32)[letter | first].astype(np.uint64)
         one = codes * np.uint64(0x9E3779B97F4A7C15)
         two = one[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + one[1:]
         three = two[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + one[2:]
@@ -53,7 +62,7 @@ class LanguageModel:
             return UNKNOWN, 0.0
         total = self.log_priors.copy()
         for buckets in grams(text):
-            total += self.log_probs[buckets].sum(axis=0, dtype=np.float64)
+            total += np.ones(len(buckets), dtype=np.float32) @ self.log_probs.take(buckets, axis=0)
         odds = np.exp(total - total.max())
         best = int(total.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
