@@ -70,6 +70,20 @@ def word_hashes(text: bytes, is_word: np.ndarray = _IS_WORD) -> np.ndarray:
     return found[0] if len(found) == 1 else np.concatenate(found)
 
 
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text`` starts and ends, in bytes."""
+    edges = np.flatnonzero(np.diff(_IS_WORD[np.frombuffer(text, dtype=np.uint8)], prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each start and end (exclusive), a hash of the words between them."""
+    up, down = _powers(len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def sequence_hashes(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     """For each position, a hash of the words at ``offsets`` from it; positions reaching past the end are left out."""
     n = len(words) - max(offsets)
