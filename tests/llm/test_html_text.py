@@ -21,3 +21,10 @@ def test_site_template_goes_but_repeated_articles_stay(spark):
     assert found[50].text == "Our shop since 1999\n\nText only\n\nCall us" and found[50].n_chars == len(found[50].text)
     assert found[52].text == "" and found[52].n_chars == 0 and found[51].text.endswith("Call us")
     assert extracted(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_a_box_on_few_of_many_pages_is_template(spark):
+    page = "<body>{}<div><p>Text {}</p></div></body>"
+    rows = [(i, f"http://big.test/{i}", page.format("<div>Section news</div>" if i < 10 else "", i)) for i in range(200)]
+    found = extracted(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(200)}

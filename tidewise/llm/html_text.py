@@ -23,9 +23,8 @@ from pyspark.sql.types import StringType
 from tidewise.llm.storage import stored
 from tidewise.sources.tables import read_table
 
-# A subtree is template if it is on so many pages of a host, and on this share of them.
+# A subtree is template if it is on so many pages of a host.
 MIN_PAGES = 5
-MIN_SHARE = 0.2
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -191,12 +190,15 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, hashes = [], []
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+        rows, hashes = [], []
+        for row, html in enumerate(batch.column(2)):
             found = _Page(html.as_py()).subtrees
-            hosts += [host] * (len(found) + 1)
-            hashes += [None, *found]  # the null counts the page itself
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], ["host", "subtree"])
+            rows += [row] * len(found)
+            hashes += found
+        at = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(at), batch.column(1).take(at), pa.array(hashes, pa.int64())], ["host", "page_key", "subtree"]
+        )
 
 
 @F.pandas_udf(StringType())
@@ -206,17 +208,16 @@ def _main_text(html: pd.Series, template: pd.Series) -> pd.Series:
     )
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``(host, template)``: the hashes of subtrees that recur on many pages of ``pages(host, html)``.
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``(host, page_key, template)``: for each of ``pages(host, page_key, html)``, its subtrees that recur on many pages of the host.
 
-    A host's list is bounded: with a share of 0.2, by five times the subtrees of an average page.
+    Pages without any are left out. Pages of a host with the same key must be equal.
     """
-    counts = pages.where("host IS NOT NULL AND html IS NOT NULL").mapInArrow(_subtrees, "host string, subtree bigint")
-    counts = stored(counts.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")))
-    totals = counts.where("subtree IS NULL").select("host", F.col("pages").alias("all_pages"))
-    common = counts.where(F.col("subtree").isNotNull() & (F.col("pages") >= min_pages)).join(totals, "host")
-    common = common.where(F.col("pages") >= F.col("all_pages") * min_share)
-    return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    subtrees = pages.where("host IS NOT NULL AND html IS NOT NULL").select("host", "page_key", "html")
+    subtrees = stored(subtrees.mapInArrow(_subtrees, "host string, page_key bigint, subtree bigint"))
+    common = subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
+    found = subtrees.join(stored(common.select("host", "subtree")), ["host", "subtree"])
+    return found.groupBy("host", "page_key").agg(F.collect_set("subtree").alias("template"))
 
 
 def extracted(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -226,11 +227,11 @@ def extracted(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     their elements say alone. Repeated rows stay repeated, and count as further pages.
     """
     host = F.lower(F.nullif(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    keyed = pages.select(id_col, "url", host.alias("host"), "html")
-    templates = stored(site_templates(keyed.select("host", "html")))
+    keyed = pages.select(id_col, "url", host.alias("host"), F.xxhash64("html").alias("page_key"), "html")
+    templates = stored(site_templates(keyed))
     text = F.coalesce(_main_text("html", "template"), F.lit(""))
     return (
-        keyed.join(templates, "host", "left")
+        keyed.join(templates, ["host", "page_key"], "left")
         .select(id_col, "url", text.alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("bigint"))
     )
