@@ -28,3 +28,16 @@ def test_a_box_on_few_of_many_pages_is_template(spark):
     rows = [(i, f"http://big.test/{i}", page.format("<div>Section news</div>" if i < 10 else "", i)) for i in range(200)]
     found = extracted(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(200)}
+
+
+def test_main_part_is_chosen_by_its_text():
+    body = "<h1>Title</h1><p>" + "A long story. " * 20 + "</p>"
+    story = "Title\n\n" + ("A long story. " * 20).strip()
+    card = "<article><h2>Related</h2><p>Another story</p></article>"
+    assert main_text(f"<main>{body}</main><div>{card}</div>") == story
+    assert main_text(f"<div>{body}</div>{card * 30}").startswith(story)
+    assert main_text(f"<main><h1>Title</h1><article>{body[14:]}</article></main>") == story
+    wrapped = f"<div class='layout has-sidebar'><article>{body}</article><div class='sidebar'>Links</div></div>"
+    assert main_text(wrapped) == story
+    comments = "<div id='comments'><article>Nice</article></div>"
+    assert main_text(f"<article>{body}</article>{comments}") == story

@@ -4,15 +4,18 @@ Every element's subtree has a hash over its tags, attributes and text. Spark cou
 the hashes per host; subtrees that recur on many pages of a host are its template and
 are deleted from each page. Elements that say what they are (navigation, footers,
 forms, adverts, comments and so on) go as well, so a host with a single page loses
-its template too. If a page marks its article, only that counts.
+its template too. If a page marks its article or main part, and that holds most of the
+text, only that counts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -70,22 +73,39 @@ def _is_content(tag: str, attributes: str, in_article: bool) -> bool:
             return False
         if name == "role" and value.lower() in NOT_CONTENT_ROLES:
             return False
-        if name in ("class", "id") and not NOT_CONTENT_NAMES.isdisjoint(_WORDS.findall(_CAMEL.sub(" ", value).lower())):
-            return False
     return True
 
 
+def _is_named_content(tag: str, attributes: str) -> bool:
+    """Whether class and id speak of content."""
+    if tag in ("html", "body", "article", "main") or not attributes:
+        return True
+    names = [v.strip("\"'") for n, v in _ATTRIBUTE.findall(attributes) if n.lower() in ("class", "id")]
+    return all(NOT_CONTENT_NAMES.isdisjoint(_WORDS.findall(_CAMEL.sub(" ", name).lower())) for name in names)
+
+
+class _Place(NamedTuple):
+    """Where a text stands: its outermost article and main part (0 for none), and the boxes around it whose names reject it."""
+
+    article: int = 0
+    main: int = 0
+    boxes: frozenset[int] = frozenset()
+
+
 class _Page:
     """One pass over a page: its blocks of text, and the hashes of the subtrees that may be template."""
 
     def __init__(self, html: str, template: frozenset[int] = frozenset()):
         self.template = template
         self.subtrees: set[int] = set()
-        # Texts by how surely they are the article: 0 anywhere, 1 in main, 2 in an article.
-        self.blocks: list[tuple[int, str]] = []
+        # Place, is a main heading, text.
+        self.blocks: list[tuple[_Place, bool, str]] = []
         self.inline: list[str] = []
-        # Per open element: tag, is content, level, blocks before it, hash so far.
-        self.open: list[tuple[str, bool, int, int, object]] = []
+        # Per open element: tag, is content, place, blocks before it, hash so far.
+        self.open: list[tuple[str, bool, _Place, int, object]] = []
+        self.n_places = 0
+        # The boxes around each article and main part.
+        self.around: dict[int, frozenset[int]] = {}
         self._read(html)
 
     def _read(self, html: str) -> None:
@@ -127,7 +147,8 @@ class _Page:
         text = " ".join("".join(self.inline).split())
         self.inline = []
         if text:
-            self.blocks.append((self.open[-1][2] if self.open else 0, text))
+            tag, _, place, *_ = self.open[-1] if self.open else ("", True, _Place())
+            self.blocks.append((place, tag == "h1", text))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -136,11 +157,21 @@ class _Page:
             self._end_open(ENDS_OPEN[tag])
         if tag in BLOCKS:
             self._flush()
-        content, level = (self.open[-1][1], self.open[-1][2]) if self.open else (True, 0)
-        content = content and _is_content(tag, attributes, level == 2)
-        level = 2 if tag == "article" else max(level, int(tag == "main" or 'role="main"' in attributes))
+        content, place = (self.open[-1][1], self.open[-1][2]) if self.open else (True, _Place())
+        content = content and _is_content(tag, attributes, place.article > 0)
+        if content and not _is_named_content(tag, attributes):
+            if tag in BLOCKS:  # it may hold the article
+                self.n_places += 1
+                place = place._replace(boxes=place.boxes | {self.n_places})
+            else:
+                content = False
+        kind = "article" if tag == "article" else "main" if tag == "main" or 'role="main"' in attributes else ""
+        if kind and not getattr(place, kind):
+            self.n_places += 1
+            self.around[self.n_places] = place.boxes
+            place = place._replace(**{kind: self.n_places})
         start = blake2b(f"<{tag} {' '.join(attributes.split())}>".encode("utf-8", "surrogatepass"), digest_size=8)
-        self.open.append((tag, content, level, len(self.blocks), start))
+        self.open.append((tag, content, place, len(self.blocks), start))
 
     def _end_open(self, tags: tuple[str, ...], outermost: bool = False) -> None:
         """Close open elements of these kinds, up to the next enclosing scope."""
@@ -163,7 +194,7 @@ class _Page:
                 return  # a stray end of an inline element
 
     def _close(self) -> None:
-        tag, content, level, before, digest = self.open[-1]
+        tag, content, place, before, digest = self.open[-1]
         if tag in BLOCKS:
             self._flush()
         self.open.pop()
@@ -171,7 +202,7 @@ class _Page:
         if self.open:
             self.open[-1][4].update(value)
         # Paragraphs and headings of an article may repeat on other pages; its boxes and lists may be template.
-        if content and (tag in CONTAINERS or (level == 0 and tag in BLOCKS and tag not in ("html", "body"))):
+        if content and (tag in CONTAINERS or (not (place.article or place.main) and tag in BLOCKS and tag not in ("html", "body"))):
             if len(self.blocks) > before:
                 key = int.from_bytes(value, "little", signed=True)
                 self.subtrees.add(key)
@@ -179,8 +210,29 @@ class _Page:
                     del self.blocks[before:]
 
     def text(self) -> str:
-        best = max((level for level, _ in self.blocks), default=0)
-        return "\n\n".join(text for level, text in self.blocks if level == best)
+        sizes: Counter[int] = Counter()
+        for place, _, text in self.blocks:
+            for part in (place.article, place.main):
+                if part and place.boxes <= self.around[part]:
+                    sizes[part] += len(text)
+        # A box stays in spite of its name if it holds the longest article or main part.
+        longest = [
+            max(parts, key=lambda p: (sizes[p], -p))
+            for parts in ({b[0].article for b in self.blocks} - {0}, {b[0].main for b in self.blocks} - {0})
+            if parts
+        ]
+        stays = frozenset().union(*[self.around[p] for p in longest])
+        blocks = [b for b in self.blocks if b[0].boxes <= stays]
+        for kind in ("article", "main"):
+            inside = [i for i, b in enumerate(blocks) if getattr(b[0], kind)]
+            rest = sum(len(b[2]) for b in blocks if not getattr(b[0], kind))
+            # One article must outweigh the rest: many cards beside a text don't make it less of a text.
+            if inside and max(sizes[getattr(blocks[i][0], kind)] for i in inside) >= rest:
+                if not any(blocks[i][1] for i in inside):  # its heading may stand before it
+                    inside = [i for i in range(inside[0]) if blocks[i][1]][-1:] + inside
+                blocks = [blocks[i] for i in inside]
+                break
+        return "\n\n".join(text for _, _, text in blocks)
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
