@@ -54,3 +54,12 @@ def test_context_gives_away_unknown_formats(spark):
     assert [tuple(s) for s in found[100]] == [("phone", 12, 23)]
     assert not any(found[i] for i in found if i != 100)
     assert personal_data(docs(spark, {})).count() == 0
+
+
+def test_discovered_identifiers_make_new_patterns(spark):
+    texts = {i: f"please call +1 555 {1000000 + i} today" for i in range(60)}
+    texts |= {100 + i: f"please call 555.0100.{10 + i} today" for i in range(10)}
+    texts |= {200 + i: f"or ring 555.0100.{10 + i} tonight" for i in range(10)}
+    texts[300] = "or ring 555.0199.77 tonight"  # no identifier in a usual format has these neighbours
+    found = {r.doc_id: r.extra for r in personal_data(docs(spark, texts)).collect()}
+    assert [tuple(s) for s in found[300]] == [("phone", 8, 19)]

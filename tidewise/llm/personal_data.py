@@ -122,30 +122,39 @@ def identifiers(texts: DataFrame) -> DataFrame:
 
 
 def discovered(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``(instance, kind, score)`` of identifiers of unknown format that their context gives away."""
+    """``(instance, kind, score)`` of identifiers of unknown format that their context gives away.
+
+    Identifiers that a round is sure of count as known in the next one, so they can make
+    patterns that no identifier in a usual format stands beside.
+    """
     edges = found.select(F.explode("patterns").alias("pattern"), "instance", "known")
     # Each identifier counts once per pattern, so a copied text doesn't make a pattern.
-    edges = edges.where(~F.col("pattern").isin("before ", "after ")).distinct()
-    seeds = edges.groupBy("pattern").agg(
+    edges = stored(edges.where(~F.col("pattern").isin("before ", "after ")).distinct())
+    totals = edges.groupBy("pattern").agg(
         F.count(F.lit(1)).alias("all"),
         *[F.count_if(F.col("known") == k).alias(k) for k in KINDS],
         F.count_if(F.col("known").isNull()).alias("unknown"),
     )
-    useful = seeds.where((F.greatest(*KINDS) >= MIN_SEEDS) & (F.col("unknown") > 0))
-    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("seeds")) for k in KINDS])).alias("k")
-    patterns = useful.select("pattern", "all", kinds).select("pattern", "all", "k.kind", "k.seeds")
-    patterns = stored(patterns.where(F.col("seeds") >= MIN_SEEDS))
-    unknown = stored(edges.where("known IS NULL").join(patterns.select("pattern").distinct(), "pattern").drop("known"))
-    scores = patterns.select("pattern", "kind", (F.col("seeds") / F.col("all")).alias("score"))
-    for _ in range(rounds):
-        instances = (
-            unknown.join(scores, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("score")).where("score >= 0.5")
+    # Others can't reach the needed number in any round.
+    totals = stored(totals.where((F.col("all") >= MIN_SEEDS) & (F.col("unknown") > 0)))
+    unknown = stored(edges.where("known IS NULL").join(totals.select("pattern", "all"), "pattern").drop("known"))
+    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("sure")) for k in KINDS])).alias("k")
+    seeds = totals.select("pattern", "all", kinds).select("pattern", "all", "k.kind", "k.sure").where("sure > 0")
+    seeds = seeds.withColumn("weight", F.col("sure").cast("double"))
+    support = seeds
+    for last in [False] * rounds + [True]:
+        patterns = support.where(F.col("sure") >= MIN_SEEDS).select("pattern", "kind", (F.col("weight") / F.col("all")).alias("score"))
+        scored = unknown.join(patterns, "pattern")
+        if last:
+            break
+        instances = stored(scored.groupBy("instance", "kind").agg(F.max("score").alias("score")).where("score >= 0.5"))
+        gained = unknown.join(instances, "instance").groupBy("pattern", "all", "kind").agg(
+            F.count_if(F.col("score") >= MIN_SCORE).alias("sure"), F.sum("score").alias("weight")
         )
-        gained = unknown.join(instances, "instance").groupBy("pattern", "kind").agg(F.sum("score").alias("gained"))
-        scores = patterns.join(gained, ["pattern", "kind"], "left").select(
-            "pattern", "kind", ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("all")).alias("score")
+        support = seeds.unionByName(gained).groupBy("pattern", "all", "kind").agg(
+            F.sum("sure").alias("sure"), F.sum("weight").alias("weight")
         )
-    best = unknown.join(scores, "pattern").groupBy("instance").agg(F.max(F.struct("score", "kind")).alias("best"))
+    best = scored.groupBy("instance").agg(F.max(F.struct("score", "kind")).alias("best"))
     return best.where(F.col("best.score") >= MIN_SCORE).select("instance", "best.kind", "best.score")
 
 
