@@ -1,7 +1,7 @@
 import random
 
 from tests.llm.texts import docs
-from tidewise.llm.secrets import candidates, secrets
+from tidewise.llm.secrets import candidates, dictionary_of, secrets
 
 FINDING = "value string, before string, after string, path string, is_secret boolean"
 
@@ -19,3 +19,9 @@ def test_forest_tells_secrets_from_look_alikes(spark):
     found = secrets(docs(spark, texts, source=None), labelled).collect()
     assert [(r.doc_id, r.start, r.end) for r in found] == [(1, 11, 51)]
     assert candidates(docs(spark, {})).count() == 0
+
+
+def test_dictionary_counts_all_texts(spark):
+    letters = "abcdefghij"
+    names = ["".join(letters[int(d)] for d in f"{i:05}") for i in range(12_000)]
+    assert dictionary_of(docs(spark, dict(enumerate(names)))) == frozenset(names)

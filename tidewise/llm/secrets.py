@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from tidewise.llm.storage import stored
 
-# Texts that the dictionary is taken from, at most (about; a hash of the text picks them), and its size.
-DICTIONARY_TEXTS = 5_000
 DICTIONARY_WORDS = 20_000
 CONTEXT_CHARS = 60
 # Neighbouring words whose share of secrets is learned: the most frequent ones.
@@ -81,13 +79,10 @@ def features(value: str, before: str, after: str, path: str | None, known: Words
     return [float(len(value)), entropy, covered / len(value), assigned, name, around, *steps, *place]
 
 
-def dictionary_of(docs: DataFrame, max_texts: int = DICTIONARY_TEXTS, size: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The most frequent words of at least three letters in a bounded sample of the texts."""
-    texts = docs.where("text IS NOT NULL")
-    share = min(1.0, max_texts / max(1, texts.count()))
-    draw = F.pmod(F.xxhash64(F.lit("dictionary"), "text"), F.lit(1 << 20)) / (1 << 20)
+def dictionary_of(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
+    """The most frequent words of at least three letters in all texts."""
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,32}"), F.lit(0))).alias("word")
-    counts = texts.where(draw < share).select(word).groupBy("word").count()
+    counts = docs.select(word).groupBy("word").count()
     return frozenset(r.word for r in counts.orderBy(F.col("count").desc(), "word").limit(size).collect())
 
 
