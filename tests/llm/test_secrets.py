@@ -25,3 +25,14 @@ def test_dictionary_counts_all_texts(spark):
     letters = "abcdefghij"
     names = ["".join(letters[int(d)] for d in f"{i:05}") for i in range(12_000)]
     assert dictionary_of(docs(spark, dict(enumerate(names)))) == frozenset(names)
+
+
+def test_assigned_values_need_no_quotes(spark):
+    # All values are made up for the test.
+    texts = {
+        1: "password: Tr0ub4dor&3", 2: "secret: hunter2abc, then", 3: "API_KEY=abcdef0123456789abcdef", 4: "'pin' => 'a1b2c3d4'",
+        5: "see: https://a.test/?token=0a1b2c3d4e",
+    }
+    found = {(r.id, r.value) for r in candidates(docs(spark, texts, source=None)).collect()}
+    assert found >= {(1, "Tr0ub4dor&3"), (2, "hunter2abc"), (3, "abcdef0123456789abcdef"), (4, "a1b2c3d4"), (5, "0a1b2c3d4e")}
+    assert not any(value.startswith("API_KEY") for _, value in found)

@@ -31,7 +31,9 @@ PATH_SLOTS = 8
 MIN_PROBABILITY = 0.5
 
 _CANDIDATE = re.compile(
-    r"""[A-Za-z_][\w.-]{0,40}["']?\s{0,3}(?::=|=>|[:=])\s{0,3}["']([^\s"']{8,512})["']"""
+    r"""[A-Za-z_][\w.-]{0,40}["']?\s{0,3}(?::=|=>|[:=])\s{0,3}"""
+    # A value without quotes is only looked at, as it may hold further ones, such as a token in an address.
+    r"""(?:["']([^\s"']{8,512})["']|(?=([^\s"']{7,511}[^\s"',;.)\]}])))"""
     r"""|(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])([A-Za-z0-9+/_=-]{16,})"""
 )
 _RUNS = re.compile(r"[A-Za-z]+")
@@ -123,8 +125,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[tuple] = []
         for i, text in enumerate(batch.column(1).to_pylist()):
-            for m in _CANDIDATE.finditer(text or ""):
-                start, end = m.span(1 if m[1] else 2)
+            for start, end in sorted({m.span(m.lastindex) for m in _CANDIDATE.finditer(text or "")}):
                 rows.append((i, start, end, text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]))
         if rows:
             at, start, end, value, before, after = zip(*rows)
@@ -143,7 +144,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", path_col: str = "source") -> DataFrame:
-    """Strings that may be secrets, with their place in code points and the text on both sides."""
+    """Strings that may be secrets, with their place in code points and the text on both sides.
+
+    One may lie within another, such as a token in an address.
+    """
     texts = docs.select(F.col(id_col).alias("id"), "text", F.col(path_col).cast("string").alias("path"))
     id_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(
