@@ -181,14 +181,11 @@ def fit(clauses: np.ndarray, toxic: np.ndarray, counts_as: np.ndarray, steps: in
 def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each text, each with the word before it."""
     for batch in batches:
-        found = []
-        for text in batch.column(2).to_pylist():
-            words = [t[0][: STEM_LETTERS[-1]] for t in _TOKEN.finditer(text.lower())]
-            found.append([{"word": w, "before": b} for b, w in set(zip(["", *words], words)) if w.isalpha()])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.struct([("word", pa.string()), ("before", pa.string())])))],
-            ["text_no", "toxic", "pairs"],
-        )
+        for text_no, toxic, text in zip(*[c.to_pylist() for c in batch.columns[:2]], batch.column(2)):
+            words = [t[0][: STEM_LETTERS[-1]] for t in _TOKEN.finditer(text.as_py().lower())]
+            before, own = zip(*{(b, w) for b, w in zip(["", *words], words) if w.isalpha()} or [("", "")])
+            columns = [pa.array([text_no] * len(own)), pa.array([toxic] * len(own), pa.int32()), pa.array(own), pa.array(before)]
+            yield pa.RecordBatch.from_arrays(columns, ["text_no", "toxic", "word", "before"])
 
 
 def _stems(word: str) -> Column:
@@ -207,10 +204,7 @@ def insult_stems(sample: DataFrame) -> frozenset[str]:
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return frozenset()
-    seen = sample.select("text_no", "toxic", "text").mapInArrow(
-        _word_pairs, "text_no bigint, toxic int, pairs array<struct<word: string, before: string>>"
-    )
-    seen = seen.select("text_no", "toxic", F.inline("pairs"))
+    seen = sample.select("text_no", "toxic", "text").mapInArrow(_word_pairs, "text_no bigint, toxic int, word string, before string")
     places = seen.where("toxic = 1").groupBy("word", "before").agg(F.min("text_no").alias("text_no"))
     toxic = places.select("text_no", _stems("word")).groupBy("stem").agg(F.countDistinct("text_no").alias("toxic"))
     harmless = seen.where("toxic = 0").groupBy("word").agg(F.countDistinct("text_no").alias("n"))
