@@ -21,9 +21,9 @@ from tidewise.operators.sessions import sessionize
 from tidewise.operators.window_functions import Accumulator, Field, running_totals, window_aggregate, window_reduce
 from tidewise.operators.windows import pane_sums, window_concat, window_rows, windowed_agg
 from tidewise.sinks.files import new_folder
-from tidewise.sources.tables import read_table, table_path, table_schema
+from tidewise.sources.tables import read_table
 from tidewise.streaming.count_groups import run_count_groups
-from tidewise.streaming.io import read_folder_stream
+from tidewise.streaming.io import read_table_stream
 
 TUMBLE = "15 seconds"
 SLIDE = "5 seconds"
@@ -208,9 +208,7 @@ def chat_word_count_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _count_stream(spark: SparkSession, tables_dir: str, keys: Sequence[str]) -> DataFrame:
     """Run the live count over all chat lines that are there, and read what it wrote."""
-    # As a pattern, the path may name a single file as well as a folder.
-    path = f"{table_path(tables_dir, 'chat_lines')[:-1]}[t]"
-    lines = read_folder_stream(spark, path, table_schema(spark, tables_dir, "chat_lines"))
+    lines = read_table_stream(spark, tables_dir, "chat_lines")
     folder = new_folder(spark, "word-count")
     out = f"{folder}/groups"
     query = run_count_groups(

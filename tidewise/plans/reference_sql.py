@@ -94,6 +94,10 @@ JOB_SQL = {
     "chat_word_flat_map": "chat_word_flat_map",
     "event_time_normalize": "events_time_normalize",
     "activity_landing": "activity_landing",
+    "browse_click_full_stream": "browse_click_full",
+    "member_visits_stream": "members_visits",
+    "trade_quote_gap_alerts": "trades_quote_gaps",
+    "room_occupancy_stream": "rooms_occupancy",
 }
 
 
