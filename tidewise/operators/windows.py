@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.functions.times import duration_micros
@@ -58,19 +58,29 @@ def pane_sums(
     sums: dict[str, Column],
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Sliding-window sums built from per-slide panes.
+    """Sliding-window sums kept as one running sum per key.
 
-    Each ``slide``-long pane is summed once; a window of ``size`` (a multiple
-    of ``slide``) is then the sum of its panes, so moving a window by one
-    slide adds the entering pane and drops the leaving one instead of
-    rescanning raw rows. Windows whose sums would all be zero do not appear.
+    Each ``slide``-long pane is summed once. It is added where it enters the windows of
+    ``size`` (a multiple of ``slide``) and subtracted where it leaves them, so the work
+    before the output does not grow with the length of a window. A key has at most two
+    such steps per pane of the time span. Windows without rows do not appear.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     panes = windowed_agg(df, ts, slide_us, [v.alias(k) for k, v in sums.items()], keys)
-    return windowed_agg(
-        panes, WINDOW_START, size_us, [F.sum(k).alias(k) for k in sums], keys, slide_us
+    start = F.unix_micros(WINDOW_START)
+    held = {**{k: F.col(k) for k in sums}, "_panes": F.lit(1)}
+    enters = panes.select(*keys, (start - (size_us - slide_us)).alias("_at"), *[c.alias(k) for k, c in held.items()])
+    leaves = panes.select(*keys, (start + slide_us).alias("_at"), *[(-c).alias(k) for k, c in held.items()])
+    steps = enters.unionByName(leaves).groupBy(*keys, "_at").agg(*[F.sum(k).alias(k) for k in held])
+    order = Window.partitionBy(*keys).orderBy("_at")
+    running = steps.select(*keys, "_at", F.lead("_at").over(order).alias("_next"), *[F.sum(k).over(order).alias(k) for k in held])
+    # The sums stay the same for all window starts before the next step.
+    starts = F.explode(F.sequence(F.col("_at"), F.col("_next") - slide_us, F.lit(slide_us)))
+    found = running.where("_panes > 0").select(*keys, starts.alias("_at"), *sums)
+    return found.select(
+        *keys, F.timestamp_micros("_at").alias(WINDOW_START), F.timestamp_micros(F.col("_at") + size_us).alias(WINDOW_END), *sums
     )
 
 

@@ -156,7 +156,7 @@ def word_window_reduce_by_key(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def word_window_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same counts maintained from per-second panes: each slide adds one pane and drops one."""
+    """The same counts kept as running sums: each slide adds the second that enters and subtracts the one that leaves."""
     return pane_sums(
         arrival_words(read_chat(spark, tables_dir)),
         "ts",

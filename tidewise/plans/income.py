@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewise.functions.table_functions import GrowthRuns, call_on_table
 from tidewise.operators.joins import grid
 from tidewise.operators.reshape import pack_pairs, pivot_discovered, pivot_listed, unpack_pairs, unpivot_where
 from tidewise.sinks.files import write_partitions
@@ -112,3 +113,10 @@ def income_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per month and project: a project's scan is as long as the number of months.
     so_far = Window.partitionBy("project").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return filled.withColumn("running_income", F.sum("income").over(so_far))
+
+
+def project_growth_runs(spark: SparkSession, tables_dir: str, function: type = GrowthRuns) -> DataFrame:
+    """Each project's runs of rising monthly income, found by a table function that SQL text calls on the monthly totals."""
+    ledger = read_table(spark, tables_dir, "project_income", ["month", "project", "income"]).where("month IS NOT NULL")
+    totals = ledger.groupBy("project", "month").agg(F.coalesce(F.sum("income"), F.lit(0)).cast("bigint").alias("total"))
+    return call_on_table(totals, function, "growth_runs")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidewise.functions.times import hour_start, millis_between
+from tidewise.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_time, hour_start, local_date, millis_between
 from tidewise.operators.intervals import interval_join
 from tidewise.operators.joins import pair_join
 from tidewise.operators.lateness import (
@@ -15,6 +20,8 @@ from tidewise.operators.lateness import (
     classify_lateness,
     watermark_trace,
 )
+from tidewise.sinks.files import new_folder
+from tidewise.sinks.publication import publish_rows, read_published
 from tidewise.sources.tables import read_table
 
 # A payment belongs to an order when stamped from 1 s before the order up to the order time.
@@ -227,3 +234,65 @@ def order_payment_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(
         read_orders(spark, tables_dir, ["order_id"]), read_payments(spark, tables_dir, ["order_id", "pay_cents"])
     )
+
+
+SPANS = {"hour": MICROS_PER_HOUR, "day": MICROS_PER_DAY}
+QUANTILES = [0.5, 0.95, 0.99]
+# Keeps the error of ranks well below one percent after any number of merges.
+SKETCH_SIZE = 2000
+
+
+def store_hourly_amounts(payments: DataFrame, path: str) -> None:
+    """Write one mergeable summary of payment amounts per channel and local hour to ``path``."""
+    timed = payments.where(F.col("dt").isNotNull() & F.col("pay_cents").isNotNull())
+    hours = timed.groupBy(F.col("name").alias("channel"), floor_time("dt", MICROS_PER_HOUR).alias("hour"))
+    hours.agg(F.kll_sketch_agg_bigint("pay_cents", SKETCH_SIZE).alias("amounts")).write.parquet(path)
+
+
+def amount_percentiles(hourly: DataFrame, span: str) -> DataFrame:
+    """Percentiles per channel and ``hour`` or ``day`` at UTC+8, merged from stored hourly summaries."""
+    start = floor_time("hour", SPANS[span], -8 * MICROS_PER_HOUR)
+    merged = hourly.groupBy("channel", start.alias("span_start")).agg(F.kll_merge_agg_bigint("amounts", SKETCH_SIZE).alias("amounts"))
+    found = F.kll_sketch_get_quantile_bigint("amounts", F.array(*[F.lit(q) for q in QUANTILES]))
+    return merged.select(
+        "channel",
+        F.lit(span).alias("span"),
+        "span_start",
+        F.kll_sketch_get_n_bigint("amounts").alias("payments"),
+        *[found[i].alias(f"p{round(100 * q)}") for i, q in enumerate(QUANTILES)],
+    )
+
+
+def payment_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and high percentiles of payments per channel, by hour and by day, from stored hourly summaries."""
+    path = new_folder(spark, "hourly-amounts")
+    store_hourly_amounts(read_payments(spark, tables_dir, ["name", "dt", "pay_cents"]), path)
+    hourly = spark.read.schema("channel string, hour timestamp, amounts binary").parquet(path)
+    return amount_percentiles(hourly, "hour").unionByName(amount_percentiles(hourly, "day"))
+
+
+SALES = "day date, product string, orders bigint, quantity bigint"
+
+
+def product_sales(orders: DataFrame) -> DataFrame:
+    """Orders and quantity per local day and product; of an order sent more than once, the last row stands."""
+    last = orders.groupBy("order_id").agg(F.max(F.struct("line_no", "dt", "name", "order_num")).alias("o"))
+    days = last.groupBy(local_date("o.dt").alias("day"), F.col("o.name").alias("product"))
+    return days.agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("o.order_num"), F.lit(0)).cast("bigint").alias("quantity"))
+
+
+def write_sales(rows: Iterator[Row], file: str) -> None:
+    """One partition of the sales as a Parquet file."""
+    columns = [("day", pa.date32()), ("product", pa.string()), ("orders", pa.int64()), ("quantity", pa.int64())]
+    table = pa.Table.from_pylist([row.asDict() for row in rows], schema=pa.schema(columns))
+    system, path = fs.FileSystem.from_uri(file)
+    pq.write_table(table, path, filesystem=system)
+
+
+def product_sales_publish(
+    spark: SparkSession, tables_dir: str, write: Callable[[Iterator[Row], str], None] = write_sales, folder: str | None = None
+) -> DataFrame:
+    """Publish the daily sales per product through ``write``, and read back what then stands."""
+    folder = folder or new_folder(spark, "product-sales")
+    publish_rows(product_sales(read_orders(spark, tables_dir, ["line_no", "order_id", "name", "order_num", "dt"])), folder, write)
+    return read_published(spark, folder, SALES)

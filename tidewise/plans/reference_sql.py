@@ -94,6 +94,9 @@ JOB_SQL = {
     "chat_word_flat_map": "chat_word_flat_map",
     "event_time_normalize": "events_time_normalize",
     "activity_landing": "activity_landing",
+    "trade_drawdown_daily": "trades_drawdown_daily",
+    "project_growth_runs": "income_growth_runs",
+    "product_sales_publish": "orders_product_sales",
     "browse_click_full_stream": "browse_click_full",
     "member_visits_stream": "members_visits",
     "trade_quote_gap_alerts": "trades_quote_gaps",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewise.functions.times import floor_time, local_date
 from tidewise.operators.asof import asof_join
+from tidewise.operators.folds import Fold, ordered_fold
 from tidewise.operators.ordered import running_max
 from tidewise.operators.window_functions import Accumulator, Field
 from tidewise.operators.window_joins import window_cogroup_rows, window_join
@@ -236,3 +237,25 @@ def trade_price_daily(spark: SparkSession, tables_dir: str, summary: Accumulator
     trades = trade_parse(spark, tables_dir)
     days = trades.groupBy(F.col("tx_code").alias("code"), local_date("tx_time").alias("day"))
     return days.agg((summary or price_summary()).column().alias("_found")).select("code", "day", "_found.*")
+
+
+def _price(price: float) -> tuple:
+    return price, price, 0.0, 0.0, 1
+
+
+def _moves(a: tuple, b: tuple) -> tuple:
+    """Lowest and highest price, deepest fall, highest rise and number of trades of two stretches, ``a`` before ``b``."""
+    fall, rise = max(a[2], b[2], a[1] - b[0]), max(a[3], b[3], b[1] - a[0])
+    return min(a[0], b[0]), max(a[1], b[1]), fall, rise, a[4] + b[4]
+
+
+PRICE_MOVES = Fold(_price, _moves, "low double, high double, max_fall double, max_rise double, trades bigint")
+
+
+def trade_drawdown_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code and local day, the deepest fall and the highest rise from one trade to a later one."""
+    days = trade_parse(spark, tables_dir).select(
+        F.col("tx_code").alias("code"), local_date("tx_time").alias("day"), "tx_time", "line_no", "tx_value"
+    )
+    found = ordered_fold(days, ["code", "day"], ["tx_time", "line_no"], ["tx_value"], PRICE_MOVES)
+    return found.select("code", "day", "max_fall", "max_rise", "trades")
