@@ -41,3 +41,34 @@ def test_main_part_is_chosen_by_its_text():
     assert main_text(wrapped) == story
     comments = "<div id='comments'><article>Nice</article></div>"
     assert main_text(f"<article>{body}</article>{comments}") == story
+
+
+def test_copies_are_one_page(spark):
+    story = "<body><div><p>The same story</p></div></body>"
+    rows = [(i, "http://copies.test/", story) for i in range(9)]
+    found = extracted(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert [r.text for r in found] == ["The same story"] * 9
+
+
+def test_words_in_other_places_reject_nothing():
+    assert main_text('<p>Read <a title="The hidden life of trees">this book on trees</a></p>') == "Read this book on trees"
+    assert main_text('<p data-note="is hidden now">Seen</p><p class=x hidden>Not seen</p>') == "Seen"
+    code = '<article><pre><span class="token comment"># adds</span> a + b</pre></article>'
+    assert main_text(code) == "# adds a + b"
+
+
+def test_parts_of_an_article_named_after_their_topic():
+    text = "What others found about trees. " * 10
+    for start in ('<section id="related-work">', '<div class="social-history">'):
+        assert main_text(f"<article><p>One</p>{start}{text}</div></section></article>") == f"One\n\n{text.strip()}"
+        links = "<ul>" + f"<li><a href='/'>{text}</a></li>" * 3 + "</ul>"
+        assert main_text(f"<article><p>One</p>{start}{links}</article>") == "One"
+        assert main_text(f"<article><p>One</p>{start}Follow us</article>") == "One"
+    assert main_text(f"<article><p>One</p><div class='comments'>{text}</div></article>") == "One"
+
+
+def test_a_page_within_a_form():
+    text = "A page as some servers make it. " * 20
+    assert main_text(f"<body><form id=f><nav>Home</nav><p>{text}</p><select><option>x</select></form></body>") == text.strip()
+    assert main_text(f"<body><form><article><p>{text}</p></article><div class=ad>Buy</div></form></body>") == text.strip()
+    assert main_text(f"<body><p>{text}</p><form>Your name <input></form></body>") == text.strip()

@@ -39,7 +39,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Their content is not markup.
 RAW = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 NEVER_TEXT = frozenset(
-    "aside button canvas dialog footer form head menu nav noscript object search select svg template video audio".split()
+    "aside button canvas dialog footer head menu nav noscript object search select svg template video audio".split()
 )
 NOT_CONTENT_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 NOT_CONTENT_NAMES = frozenset(
@@ -48,6 +48,13 @@ NOT_CONTENT_NAMES = frozenset(
     "pager pagination popup promo promoted promotion recommended related respond share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, the words that articles are also about. A part of an article needs more than such a name to go.
+TOPICS = frozenset(
+    "banner cookie cookies menu navigation notice notices promotion recommended related respond share sharing skip social "
+    "subscribe toolbar widget".split()
+)
+# So much text with few links is no box of links, notices or fields.
+MIN_TEXT = 200
 # An element of the first kind ends one of the second kind that is still open.
 ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 ENDS_OPEN |= {"option": ("option",), "tbody": ("thead", "tbody", "tr", "td", "th"), "tfoot": ("tbody", "tr", "td", "th")}
@@ -55,33 +62,36 @@ ENDS_OPEN |= {"option": ("option",), "tbody": ("thead", "tbody", "tr", "td", "th
 SCOPES = frozenset("article aside body div footer html main nav ol section table td th ul".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|\Z)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_TELLING = re.compile("class|id|role|hidden|style", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-def _is_content(tag: str, attributes: str, in_article: bool) -> bool:
+def _attributes(written: str) -> dict[str, str]:
+    """Names and values of an element's attributes; none if no name can tell what the element is."""
+    if not _TELLING.search(written):
+        return {}
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+
+
+def _is_content(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     if tag in NEVER_TEXT or (tag == "header" and not in_article):
         return False
     if tag in ("html", "body", "article", "main") or not attributes:
         return True
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
-            return False
-        if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            return False
-        if name == "role" and value.lower() in NOT_CONTENT_ROLES:
-            return False
-    return True
-
-
-def _is_named_content(tag: str, attributes: str) -> bool:
-    """Whether class and id speak of content."""
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return True
-    names = [v.strip("\"'") for n, v in _ATTRIBUTE.findall(attributes) if n.lower() in ("class", "id")]
-    return all(NOT_CONTENT_NAMES.isdisjoint(_WORDS.findall(_CAMEL.sub(" ", name).lower())) for name in names)
+    return not (
+        "hidden" in attributes
+        or attributes.get("aria-hidden", "").lower() == "true"
+        or attributes.get("role", "").lower() in NOT_CONTENT_ROLES
+        or re.search(r"display\s*:\s*none", attributes.get("style", ""), re.I)
+    )
+
+
+def _unwanted_names(attributes: dict[str, str]) -> set[str]:
+    """Words in an element's class and id that don't speak of content."""
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return NOT_CONTENT_NAMES.intersection(_WORDS.findall(_CAMEL.sub(" ", names).lower()))
 
 
 class _Place(NamedTuple):
@@ -98,14 +108,18 @@ class _Page:
     def __init__(self, html: str, template: frozenset[int] = frozenset()):
         self.template = template
         self.subtrees: set[int] = set()
-        # Place, is a main heading, text.
-        self.blocks: list[tuple[_Place, bool, str]] = []
+        # Place, is a main heading, text, how much of it is links.
+        self.blocks: list[tuple[_Place, bool, str, int]] = []
         self.inline: list[str] = []
+        self.open_links = self.linked = 0
         # Per open element: tag, is content, place, blocks before it, hash so far.
         self.open: list[tuple[str, bool, _Place, int, object]] = []
         self.n_places = 0
         # The boxes around each article and main part.
         self.around: dict[int, frozenset[int]] = {}
+        # Boxes that may be content after all: parts of an article with a topic for a name, and forms.
+        self.topics: set[int] = set()
+        self.forms: set[int] = set()
         self._read(html)
 
     def _read(self, html: str) -> None:
@@ -142,15 +156,18 @@ class _Page:
             if not self.open[-1][1]:
                 return
         self.inline.append(text)
+        self.linked += len(text) if self.open_links else 0
 
     def _flush(self) -> None:
         text = " ".join("".join(self.inline).split())
-        self.inline = []
+        linked, self.inline, self.linked = self.linked, [], 0
         if text:
             tag, _, place, *_ = self.open[-1] if self.open else ("", True, _Place())
-            self.blocks.append((place, tag == "h1", text))
+            self.blocks.append((place, tag == "h1", text, linked))
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, written: str) -> None:
+        attributes = _attributes(written)
+        self.open_links += tag == "a"
         if tag in BLOCKS:
             self._end_open(("p",), outermost=True)
         if tag in ENDS_OPEN:
@@ -159,18 +176,21 @@ class _Page:
             self._flush()
         content, place = (self.open[-1][1], self.open[-1][2]) if self.open else (True, _Place())
         content = content and _is_content(tag, attributes, place.article > 0)
-        if content and not _is_named_content(tag, attributes):
-            if tag in BLOCKS:  # it may hold the article
+        if content and tag in BLOCKS and tag not in ("html", "body", "article", "main"):
+            names = _unwanted_names(attributes) if attributes else set()
+            if names or tag == "form":  # it may hold the article
                 self.n_places += 1
+                if tag == "form":
+                    self.forms.add(self.n_places)
+                elif names <= TOPICS and (place.article or place.main):
+                    self.topics.add(self.n_places)
                 place = place._replace(boxes=place.boxes | {self.n_places})
-            else:
-                content = False
-        kind = "article" if tag == "article" else "main" if tag == "main" or 'role="main"' in attributes else ""
+        kind = "article" if tag == "article" else "main" if tag == "main" or attributes.get("role") == "main" else ""
         if kind and not getattr(place, kind):
             self.n_places += 1
             self.around[self.n_places] = place.boxes
             place = place._replace(**{kind: self.n_places})
-        start = blake2b(f"<{tag} {' '.join(attributes.split())}>".encode("utf-8", "surrogatepass"), digest_size=8)
+        start = blake2b(f"<{tag} {' '.join(written.split())}>".encode("utf-8", "surrogatepass"), digest_size=8)
         self.open.append((tag, content, place, len(self.blocks), start))
 
     def _end_open(self, tags: tuple[str, ...], outermost: bool = False) -> None:
@@ -198,6 +218,7 @@ class _Page:
         if tag in BLOCKS:
             self._flush()
         self.open.pop()
+        self.open_links -= tag == "a"
         value = digest.digest()
         if self.open:
             self.open[-1][4].update(value)
@@ -211,7 +232,12 @@ class _Page:
 
     def text(self) -> str:
         sizes: Counter[int] = Counter()
-        for place, _, text in self.blocks:
+        boxes: Counter[int] = Counter()
+        links: Counter[int] = Counter()
+        for place, _, text, linked in self.blocks:
+            for box in place.boxes:
+                boxes[box] += len(text)
+                links[box] += linked
             for part in (place.article, place.main):
                 if part and place.boxes <= self.around[part]:
                     sizes[part] += len(text)
@@ -222,6 +248,10 @@ class _Page:
             if parts
         ]
         stays = frozenset().union(*[self.around[p] for p in longest])
+        # So does a part of an article that is a text of its own, and a form around most of the page.
+        whole = sum(len(text) for _, _, text, _ in self.blocks)
+        stays |= {b for b in self.topics if boxes[b] >= MIN_TEXT and 3 * links[b] <= boxes[b]}
+        stays |= {b for b in self.forms if boxes[b] >= MIN_TEXT and 2 * boxes[b] > whole}
         blocks = [b for b in self.blocks if b[0].boxes <= stays]
         for kind in ("article", "main"):
             inside = [i for i, b in enumerate(blocks) if getattr(b[0], kind)]
@@ -232,7 +262,7 @@ class _Page:
                     inside = [i for i in range(inside[0]) if blocks[i][1]][-1:] + inside
                 blocks = [blocks[i] for i in inside]
                 break
-        return "\n\n".join(text for _, _, text in blocks)
+        return "\n\n".join(text for _, _, text, _ in blocks)
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -267,7 +297,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """
     subtrees = pages.where("host IS NOT NULL AND html IS NOT NULL").select("host", "page_key", "html")
     subtrees = stored(subtrees.mapInArrow(_subtrees, "host string, page_key bigint, subtree bigint"))
-    common = subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
+    common = subtrees.groupBy("host", "subtree").agg(F.countDistinct("page_key").alias("pages")).where(F.col("pages") >= min_pages)
     found = subtrees.join(stored(common.select("host", "subtree")), ["host", "subtree"])
     return found.groupBy("host", "page_key").agg(F.collect_set("subtree").alias("template"))
 
@@ -276,7 +306,7 @@ def extracted(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """Per page: id, url, main ``text`` and ``n_chars``.
 
     Null and empty pages give an empty text; pages without a host are cleaned by what
-    their elements say alone. Repeated rows stay repeated, and count as further pages.
+    their elements say alone. Repeated rows stay repeated; copies of a page count as one page of its host.
     """
     host = F.lower(F.nullif(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     keyed = pages.select(id_col, "url", host.alias("host"), F.xxhash64("html").alias("page_key"), "html")
