@@ -63,3 +63,20 @@ def test_discovered_identifiers_make_new_patterns(spark):
     texts[300] = "or ring 555.0199.77 tonight"  # no identifier in a usual format has these neighbours
     found = {r.doc_id: r.extra for r in personal_data(docs(spark, texts)).collect()}
     assert [tuple(s) for s in found[300]] == [("phone", 8, 19)]
+
+
+def test_discoveries_are_followed_to_the_end(spark):
+    """Each wording stands beside the numbers that the one before gave away, and beside some new ones."""
+    sizes = [2300, 500, 110, 24, 5, 1]
+    numbers = [[f"+1 555 {1000000 + i}" for i in range(sizes[0])]]
+    numbers += [[f"555.{step}.{1000 + i}" for i in range(n)] for step, n in enumerate(sizes[1:])]
+    texts = [f"{'abcde'[step]} {number} {'abcde'[step]}" for step in range(5) for number in numbers[step] + numbers[step + 1]]
+    found = personal_data(docs(spark, dict(enumerate(texts)))).collect()
+    assert len(texts) - 1 == max(r.doc_id for r in found)
+    assert all(r.phone or [tuple(s) for s in r.extra] == [("phone", 2, len(texts[r.doc_id]) - 2)] for r in found)
+
+
+def test_many_numbers_in_one_text(spark):
+    text = ", ".join(str(1_000_000 + i) for i in range(100_000)) + " 10.0.0.1"
+    r = personal_data(docs(spark, {1: text})).first()
+    assert [tuple(s) for s in r.ip] == [(len(text) - 8, len(text))] and r.phone == []

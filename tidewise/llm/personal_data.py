@@ -29,13 +29,12 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Any word with a digit, and the groups of digits after it.
 IDENTIFIER = r"\+[0-9][\x20().0-9-]+[0-9]|(?:\G|(?<!\S))[^\s0-9]*+[0-9]\S*+(?:[\x20-][0-9]++)*+"
 
-ROUNDS = 3
 # A pattern counts from so many known identifiers, and names new ones from this score on.
 MIN_SEEDS = 5
 MIN_SCORE = 0.8
 MIN_DIGITS = 6
 
-_SPAN = "struct<start:bigint,end:bigint,found:string,before:string,after:string>"
+_BLOCK = 256
 
 
 def _digits(text: Column) -> Column:
@@ -55,32 +54,57 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All leftmost matches with their place in code points, and the texts on both sides of each."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+def _with_places(items: Column) -> Column:
+    """``items`` of ``found`` and the text ``before`` it, each with its ``start`` and ``end`` in code points.
+
+    Lengths are added up within blocks of items, then the blocks are moved to their places:
+    growing one long array item by item would copy it each time.
+    """
 
     def add(state: Column, item: Column) -> Column:
-        begin = state["at"] + F.char_length(item["before"])
-        end = begin + F.char_length(item["found"])
-        span = F.struct(
-            begin.alias("start"), end.alias("end"), item["found"].alias("found"), item["before"].alias("before"), item["after"].alias("after")
+        start = state["at"] + F.char_length(item["before"])
+        end = start + F.char_length(item["found"])
+        return F.struct(end.alias("at"), F.concat(state["ends"], F.array(end)).alias("ends"))
+
+    def block(items: Column, first: Column) -> Column:
+        none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("ends"))
+        return F.aggregate(F.slice(items, first + 1, F.lit(_BLOCK)), none, add)
+
+    def move(state: Column, block: Column) -> Column:
+        ends = F.transform(block["ends"], lambda end: end + state["at"])
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(ends)).alias("blocks"))
+
+    def ends(items: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(_BLOCK))
+        none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<array<bigint>>").alias("blocks"))
+        return F.flatten(F.aggregate(F.transform(firsts, lambda first: block(items, first)), none, move)["blocks"])
+
+    def placed(items: Column) -> Column:
+        return F.zip_with(
+            items,
+            ends(items),
+            lambda item, end: F.struct((end - F.char_length(item["found"])).alias("start"), end.alias("end"), item.alias("item")),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    items = F.transform(
-        found,
-        lambda m, i: F.struct(m.alias("found"), F.get(between, i).alias("before"), F.get(between, i + 1).alias("after")),
-    )
-    return F.aggregate(items, start, add, lambda state: state["spans"])
+    # As the only element of an array, the items are found once and not once for each use.
+    return F.get(F.transform(F.array(items), placed), F.lit(0))
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """All leftmost matches: ``start`` and ``end`` in code points, and ``item`` with the text ``found`` and those on both sides."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.split(text, pattern, -1)
+    before = F.zip_with(found, between, lambda m, b: F.struct(m.alias("found"), b.alias("before")))
+    after = F.slice(between, F.lit(2), F.greatest(F.size(between), F.lit(0)))
+    items = F.zip_with(before, after, lambda m, a: F.struct(m["found"].alias("found"), m["before"].alias("before"), a.alias("after")))
+    return _with_places(F.filter(items, lambda m: m["found"].isNotNull()))
 
 
 def format_spans(text: Column, kind: str) -> Column:
     """``array<struct<start, end>>`` of the valid matches of one kind; ``end`` is exclusive."""
     pattern = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}[kind]
     needed = {"email": text.contains("@"), "phone": text.contains("+")}.get(kind, text.rlike("[0-9]"))
-    kept = F.filter(matches(text, pattern), lambda m: _valid(kind, m["found"]))
+    kept = F.filter(matches(text, pattern), lambda m: _valid(kind, m["item"]["found"]))
     places = F.transform(kept, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
     return F.when(needed, places).otherwise(F.array().cast("array<struct<start:bigint,end:bigint>>"))
 
@@ -107,9 +131,9 @@ def identifiers(texts: DataFrame) -> DataFrame:
     found = texts.where(F.col("text").rlike("[0-9]")).select(
         "id", "text_key", F.explode(matches(F.col("text"), IDENTIFIER)).alias("m")
     )
-    word = F.lower(F.regexp_extract("m.before", r"(\S+)\s*$", 1))
-    following = F.lower(F.regexp_extract("m.after", r"^\s*(\S+)", 1))
-    trimmed = F.regexp_replace("m.found", r"[^0-9A-Za-z)]+$", "")
+    word = F.lower(F.regexp_extract("m.item.before", r"(\S+)\s*$", 1))
+    following = F.lower(F.regexp_extract("m.item.after", r"^\s*(\S+)", 1))
+    trimmed = F.regexp_replace("m.item.found", r"[^0-9A-Za-z)]+$", "")
     return found.select(
         "id",
         "text_key",
@@ -117,15 +141,16 @@ def identifiers(texts: DataFrame) -> DataFrame:
         (F.col("m.start") + F.char_length(trimmed)).alias("end"),
         trimmed.alias("instance"),
         F.array(F.concat(F.lit("before "), word), F.concat(F.lit("after "), following)).alias("patterns"),
-        _known_kind(F.col("m.found")).alias("known"),
+        _known_kind(F.col("m.item.found")).alias("known"),
     ).where(F.col("known").isNotNull() | (F.length(_digits(F.col("instance"))) >= MIN_DIGITS))
 
 
-def discovered(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def discovered(found: DataFrame) -> DataFrame:
     """``(instance, kind, score)`` of identifiers of unknown format that their context gives away.
 
     Identifiers that a round is sure of count as known in the next one, so they can make
-    patterns that no identifier in a usual format stands beside.
+    patterns that no identifier in a usual format stands beside. Rounds go on until one is
+    sure of no further identifier.
     """
     edges = found.select(F.explode("patterns").alias("pattern"), "instance", "known")
     # Each identifier counts once per pattern, so a copied text doesn't make a pattern.
@@ -141,15 +166,17 @@ def discovered(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("sure")) for k in KINDS])).alias("k")
     seeds = totals.select("pattern", "all", kinds).select("pattern", "all", "k.kind", "k.sure").where("sure > 0")
     seeds = seeds.withColumn("weight", F.col("sure").cast("double"))
-    support = seeds
-    for last in [False] * rounds + [True]:
+    support, sure, before = seeds, 0, -1
+    while True:
         patterns = support.where(F.col("sure") >= MIN_SEEDS).select("pattern", "kind", (F.col("weight") / F.col("all")).alias("score"))
         scored = unknown.join(patterns, "pattern")
-        if last:
+        if sure == before:
             break
         instances = stored(scored.groupBy("instance", "kind").agg(F.max("score").alias("score")).where("score >= 0.5"))
+        sure, before = instances.where(F.col("score") >= MIN_SCORE).count(), sure
         gained = unknown.join(instances, "instance").groupBy("pattern", "all", "kind").agg(
-            F.count_if(F.col("score") >= MIN_SCORE).alias("sure"), F.sum("score").alias("weight")
+            F.count_if(F.col("score") >= MIN_SCORE).alias("sure"),
+            F.sum(F.when(F.col("score") >= MIN_SCORE, 1.0).otherwise(F.col("score"))).alias("weight"),
         )
         support = seeds.unionByName(gained).groupBy("pattern", "all", "kind").agg(
             F.sum("sure").alias("sure"), F.sum("weight").alias("weight")
