@@ -1,7 +1,7 @@
 import random
 
 from tests.llm.texts import docs
-from tidewise.llm.secrets import candidates, dictionary_of, secrets
+from tidewise.llm.secrets import candidate_spans, candidates, dictionary_of, secrets
 
 FINDING = "value string, before string, after string, path string, is_secret boolean"
 
@@ -36,3 +36,15 @@ def test_assigned_values_need_no_quotes(spark):
     found = {(r.id, r.value) for r in candidates(docs(spark, texts, source=None)).collect()}
     assert found >= {(1, "Tr0ub4dor&3"), (2, "hunter2abc"), (3, "abcdef0123456789abcdef"), (4, "a1b2c3d4"), (5, "0a1b2c3d4e")}
     assert not any(value.startswith("API_KEY") for _, value in found)
+
+
+def test_values_of_any_length():
+    # Random values made up for the test.
+    rng = random.Random(6)
+    token = ".".join(rng.randbytes(333).hex() for _ in range(3))
+    for text, start in ((f'auth = "{token}" here', 8), (f"auth={token}, here", 5), (f"https://a.test/?auth={token}", 21)):
+        assert (start, start + len(token)) in candidate_spans(text)
+    assert len([s for s in candidate_spans(f'auth = "{token}" here')]) == 1
+    # A chain of assignments costs in proportion to its length.
+    chain = candidate_spans("key=value123&" * 50_000)
+    assert len(chain) == 50_000 and sum(end - start for start, end in chain) < 2_000_000

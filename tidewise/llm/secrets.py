@@ -30,12 +30,11 @@ NEIGHBOURS = 10_000
 PATH_SLOTS = 8
 MIN_PROBABILITY = 0.5
 
-_CANDIDATE = re.compile(
-    r"""[A-Za-z_][\w.-]{0,40}["']?\s{0,3}(?::=|=>|[:=])\s{0,3}"""
-    # A value without quotes is only looked at, as it may hold further ones, such as a token in an address.
-    r"""(?:["']([^\s"']{8,512})["']|(?=([^\s"']{7,511}[^\s"',;.)\]}])))"""
-    r"""|(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])([A-Za-z0-9+/_=-]{16,})"""
-)
+_ASSIGNMENT = re.compile(r"""[A-Za-z_][\w.-]{0,40}["']?\s{0,3}(?::=|=>|[:=])\s{0,3}(?:["']([^\s"']{8,})["'])?""")
+_UNQUOTED = re.compile(r"""[^\s"']+""")
+_TRAILING = ",;.)]}"
+_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])([A-Za-z0-9+/_=-]{16,})")
+MIN_VALUE = 8
 _RUNS = re.compile(r"[A-Za-z]+")
 _CONTEXT_WORDS = re.compile(r"[^\W\d_]+")
 
@@ -82,10 +81,19 @@ def features(value: str, before: str, after: str, path: str | None, known: Words
 
 
 def dictionary_of(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The most frequent words of at least three letters in all texts."""
+    """The most frequent words of at least three letters in all texts, at most ``size``.
+
+    Of words that are equally frequent, all or none are taken.
+    """
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,32}"), F.lit(0))).alias("word")
-    counts = docs.select(word).groupBy("word").count()
-    return frozenset(r.word for r in counts.orderBy(F.col("count").desc(), "word").limit(size).collect())
+    counts = stored(docs.select(word).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    words, least = 0, None
+    for n, of_n in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        words += of_n
+        if words > size:
+            break
+        least = n
+    return frozenset(r.word for r in counts.where(F.col("n") >= least).select("word").collect()) if least else frozenset()
 
 
 def _secret_shares(labelled: DataFrame) -> dict[str, float]:
@@ -115,17 +123,56 @@ def train(
     value, a null context or a null label are left out.
     """
     usable = labelled.where("length(value) > 0 AND before IS NOT NULL AND after IS NOT NULL AND is_secret IS NOT NULL")
+    # A finding's own label must not reach its features, so the shares come from the other half.
+    half = F.pmod(F.xxhash64("value", "before", "after"), F.lit(2))
+    parts = []
+    for own in (0, 1):
+        known = Words(dictionary, _secret_shares(usable.where(half != own)))
+        parts.append(usable.where(half == own).withColumn("features", array_to_vector(_features(labelled.sparkSession, known))))
+    rows = stored(parts[0].unionByName(parts[1]).select("features", F.col("is_secret").cast("double").alias("label")))
     known = Words(dictionary, _secret_shares(usable))
-    rows = usable.withColumn("features", array_to_vector(_features(labelled.sparkSession, known)))
-    rows = stored(rows.select("features", F.col("is_secret").cast("double").alias("label")))
     return known, RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1).fit(rows)
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where values assigned to names and long strings with digits start and end.
+
+    Values may have any length. One without quotes reaches to the next space or quote; those
+    of further assignments within it, such as a token in an address, each reach to the next
+    assignment, so that a long chain of them stays as short as the text.
+    """
+    found, assigned = set(), []
+    for match in _ASSIGNMENT.finditer(text):
+        if match[1]:
+            found.add(match.span(1))
+        elif text[match.end() : match.end() + 1] not in ("", '"', "'"):
+            assigned.append(match.span())
+    run_end = 0
+    for i, (_, start) in enumerate(assigned):
+        if start < run_end:
+            end = min(run_end, assigned[i + 1][0]) if i + 1 < len(assigned) else run_end
+        else:
+            run = _UNQUOTED.match(text, start)
+            run_end = end = run.end() if run else start
+        end -= len(text[start:end]) - len(text[start:end].rstrip(_TRAILING))
+        if end - start >= MIN_VALUE:
+            found.add((start, end))
+    # Strings that are a value, or belong to its name, are no further candidates.
+    covered = sorted(found | set(assigned))
+    at, reach = 0, 0
+    for match in _STRING.finditer(text):
+        while at < len(covered) and covered[at][0] <= match.start():
+            reach, at = max(reach, covered[at][1]), at + 1
+        if match.start() >= reach:
+            found.add(match.span())
+    return sorted(found)
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[tuple] = []
         for i, text in enumerate(batch.column(1).to_pylist()):
-            for start, end in sorted({m.span(m.lastindex) for m in _CANDIDATE.finditer(text or "")}):
+            for start, end in candidate_spans(text or ""):
                 rows.append((i, start, end, text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]))
         if rows:
             at, start, end, value, before, after = zip(*rows)
