@@ -130,8 +130,11 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def without_passages(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[bytes, int]:
-    """A text without the 50-word sequences that start from ``first`` to ``last``, and the number of deleted lines."""
+def without_passages(text: bytes, first: np.ndarray, last: np.ndarray, least: float = 0) -> tuple[bytes, int]:
+    """A text without the 50-word sequences that start from ``first`` to ``last``, and the number of deleted lines.
+
+    It stays whole if some words would be left, but a smaller share of them than ``least``.
+    """
     starts, ends = word_places(text)
     n = len(starts)
 
@@ -142,6 +145,8 @@ def without_passages(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[
         return np.cumsum(edges) > 0
 
     gone = covered(first, last + PASSAGE_WORDS)
+    if 0 < n - gone[:n].sum() < least * n:
+        return text, 0
     gap_gone = covered(first + 1, last + PASSAGE_WORDS)  # between a word and the one before it
     lines = text.split(b"\n")
     line_ends = np.cumsum([len(line) + 1 for line in lines])
@@ -166,12 +171,6 @@ def without_passages(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[
     return b"\n".join(kept), len(lines) - len(kept)
 
 
-@F.pandas_udf(_LEFT)
-def _without_passages(text: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
-    rows = [(None, 0) if t is None else without_passages(t, a, b) for t, a, b in zip(text, first, last)]
-    return pd.DataFrame(rows, columns=["text", "removed"])
-
-
 def _later(places: DataFrame) -> DataFrame:
     """The places whose content occurs at an earlier one."""
     place = F.struct("id", "text_key", "first")
@@ -181,7 +180,7 @@ def _later(places: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str = "removed_lines"
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str = "removed_lines", least: float = 0
 ) -> DataFrame:
     """``docs`` with repeated passages deleted from the text, and the number of deleted lines.
 
@@ -193,7 +192,16 @@ def without_repeated_lines(
     between them. Null texts stay null and empty ones empty. Null ids count as smallest.
     Rows equal in id and text count as one document, and get the same result. Other
     columns pass unchanged; a column that is already named ``removed_col`` is replaced.
+
+    ``least`` spares texts of which a smaller share of words would be left, but not none:
+    cut to scraps, an edited copy could no longer be told from a text of its own.
     """
+
+    @F.pandas_udf(_LEFT)
+    def cut(text: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0) if t is None else without_passages(t, a, b, least) for t, a, b in zip(text, first, last)]
+        return pd.DataFrame(rows, columns=["text", "removed"])
+
     text_key = F.xxhash64(F.col(text_col))
     texts = docs.select(F.col(id_col).alias("id"), text_key.alias("text_key"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -232,9 +240,7 @@ def without_repeated_lines(
     )
     spans = F.col("r.spans")
     # Only texts with repeated passages go to Python.
-    left = _without_passages(
-        F.when(spans.isNotNull(), F.col(f"d.`{text_col}`").cast("binary")), spans["first"], spans["last"]
-    )
+    left = cut(F.when(spans.isNotNull(), F.col(f"d.`{text_col}`").cast("binary")), spans["first"], spans["last"])
     own = [F.col(f"d.`{c}`") for c in docs.columns if c not in (text_col, removed_col)]
     text = F.when(spans.isNull(), F.col(f"d.`{text_col}`")).otherwise(left["text"].cast("string")).alias(text_col)
     return keyed.select(*own, text, F.when(spans.isNull(), 0).otherwise(left["removed"]).alias(removed_col))
