@@ -26,3 +26,22 @@ def test_no_rows(spark):
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
     assert contaminated(docs(spark, {1: "a b c"}), benchmark).count() == 0
     assert contaminated(docs(spark, {}), benchmark).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    benchmark = [(1, "Which river crosses Vienna?"), (2, "yes it is"), (3, "維也納有哪一條河流經過這座城市")]
+    filler = " ".join(words(1, 50))
+    texts = {1: f"{filler} which river crosses Vienna now", 2: f"{filler}: Which river crosses vienna! {filler}", 3: "yes it is"}
+    texts |= {4: "我想問維也納有哪一條河流經過這座城市呢", 5: "維也納是一座城市", 6: "which river runs across Vienna"}
+    benchmark += [(4, "which river crosses Vienna now")]
+    found = contaminated(docs(spark, texts), spark.createDataFrame(benchmark, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 4), (4, 3)}
+
+
+def test_shared_instructions_link_nothing(spark):
+    instruction = " ".join(words(5, 16))
+    items = {i: f"{instruction} {' '.join(words(100 + i, 12))}" for i in range(50)}
+    texts = {i: f"{' '.join(words(i, 30))} {instruction}" for i in range(20)} | {100: f"so {' '.join(words(107, 12))} it is"}
+    benchmark = spark.createDataFrame([*items.items(), *[(100 + i, items[3]) for i in range(20)]], "item_id bigint, text string")
+    found = contaminated(docs(spark, texts | {101: items[3]}), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 7), (101, 3), *[(101, 100 + i) for i in range(20)]}

@@ -5,15 +5,19 @@ them, so a passage with replaced words still shares hashes with the benchmark it
 Hits of one document and item that lie on one diagonal (document position less item
 position) are alignments without gaps. Each hit proves the equality of the words
 that its mask looks at; the alignment counts if enough item words are proven equal.
+
+Items too short for the masks are looked for as a whole. Seeds that many items have in
+common come from instructions that say nothing about an item, and are left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewise.llm.storage import stored
@@ -23,6 +27,11 @@ from tidewise.sources.tables import read_table
 # Word offsets that each mask compares. The first ignores every third word.
 MASKS = ((0, 1, 3, 4, 6, 7, 9), (0, 1, 2, 4, 7, 8, 9), (0, 2, 3, 4, 5, 8, 9))
 SPAN = 10
+# Shorter items, from so many words on, must occur word by word.
+MIN_WORDS = 5
+ALL_MASKS = (*MASKS, *[tuple(range(n)) for n in range(MIN_WORDS, SPAN)])
+# More different items than this don't share a seed unless it belongs to an instruction.
+MAX_SHARING = 10
 OVERLAP_WORDS = 13
 OVERLAP_SHARE = 0.8
 # A fixed-size filter keeps document positions that can't match from leaving their task.
@@ -30,13 +39,29 @@ FILTER_BITS = 1 << 24
 
 # ASCII punctuation and digits' neighbours split words; other scripts' bytes belong to words.
 _LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+# Scripts without spaces between words: each character is a word. Only texts with such leading bytes are looked at.
+_MAY_LACK_SPACES = re.compile(rb"[\xe0-\xe9\xef\xf0]")
+_WITHOUT_SPACES = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
+
+def _words(text: bytes | None) -> np.ndarray:
+    text = text or b""
+    if _MAY_LACK_SPACES.search(text):
+        text = _WITHOUT_SPACES.sub(r" \1 ", text.decode("utf-8", "replace")).encode()
+    return word_hashes(text, _LETTERS)
 
 
-def _seeds(text: bytes | None) -> Iterator[tuple[int, np.ndarray]]:
-    words = word_hashes(text or b"", _LETTERS)
-    for number, mask in enumerate(MASKS):
+def _seeds(words: np.ndarray, masks: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    for number in masks:
         # The mask's number is part of the hash, so masks never match each other.
-        yield number, sequence_hashes(words + np.uint64(number), mask)
+        yield number, sequence_hashes(words + np.uint64(number), ALL_MASKS[number])
+
+
+def _masks_for(n_words: int) -> Iterable[int]:
+    """The masks that look for an item of so many words."""
+    if n_words >= SPAN:
+        return range(len(MASKS))
+    return [len(MASKS) + n_words - MIN_WORDS] if n_words >= MIN_WORDS else []
 
 
 def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +71,9 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item, text in zip(batch.column(0), batch.column(1)):
-            n_words = len(word_hashes(text.as_py() or b"", _LETTERS))
-            for number, seeds in _seeds(text.as_py()):
+            words = _words(text.as_py())
+            n_words = len(words)
+            for number, seeds in _seeds(words, _masks_for(n_words)):
                 n = len(seeds)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -56,8 +82,9 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         pa.array(np.full(n, number, dtype=np.int32)),
                         pa.array(np.arange(n, dtype=np.int32)),
                         pa.array(seeds.view(np.int64)),
+                        pa.array(np.full(n, words.sum(dtype=np.uint64).view(np.int64))),
                     ],
-                    ["item", "item_words", "mask", "item_pos", "seed"],
+                    ["item", "item_words", "mask", "item_pos", "seed", "item_key"],
                 )
 
 
@@ -71,12 +98,34 @@ def _filter_bits(seeds: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
+def _proven() -> Column:
+    """The item's word positions that a seed looks at."""
+    masks = F.array(*[F.array(*[F.lit(o) for o in m]) for m in ALL_MASKS])
+    return F.transform(masks[F.col("mask")], lambda o: o + F.col("item_pos"))
+
+
+def _own_seeds(seeds: DataFrame) -> DataFrame:
+    """``seeds`` without those that many different items share; ``item_words`` then counts the words that are left."""
+    shared = seeds.groupBy("seed").agg(F.countDistinct("item_key").alias("items")).where(F.col("items") > MAX_SHARING)
+    shared = stored(shared.select("seed"))
+    own, cut = seeds.join(shared, "seed", "left_anti"), seeds.join(shared, "seed", "left_semi")
+
+    def covered(part: DataFrame, name: str) -> DataFrame:
+        return part.groupBy("item").agg(F.array_distinct(F.flatten(F.collect_set(_proven()))).alias(name))
+
+    left = covered(own, "own").join(covered(cut, "cut"), "item").select("item", F.size(F.array_except("own", "cut")).alias("left"))
+    words = F.coalesce("left", "item_words").alias("item_words")
+    return own.join(left, "item", "left").select("item", words, "mask", "item_pos", "seed")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id") -> DataFrame:
     """``(id, item, matched_words)`` for every document that contains a passage of a benchmark item.
 
     A passage counts from 13 equal words in place, or 80% of the item where that is
-    less; words in between may be replaced. Case and punctuation don't matter. Items
-    and texts of fewer than ten words, and null ones, match nothing. Documents that
+    less; words in between may be replaced. Items of five to nine words must occur as they
+    are; shorter and null ones match nothing. Passages that more than ten different items
+    share don't count, nor towards an item's length. Case and punctuation don't matter. In
+    scripts without spaces, each character is a word. Documents that
     share an id are judged together, and so are those with a null id. Repeated rows
     change nothing. Both tables have their text in ``text``; other columns are ignored.
     """
@@ -84,9 +133,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     item_type = items.schema["item"].dataType.simpleString()
     seeds = stored(
         items.mapInArrow(
-            _item_seeds, f"item {item_type}, item_words int, mask int, item_pos int, seed bigint"
+            _item_seeds, f"item {item_type}, item_words int, mask int, item_pos int, seed bigint, item_key bigint"
         ).distinct()
     )
+    seeds = stored(_own_seeds(seeds))
+    used = sorted(r.mask for r in seeds.select("mask").distinct().collect())
     filter_bits = docs.sparkSession.sparkContext.broadcast(_filter_bits(seeds))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +145,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         for batch in batches:
             rows, at, found = [], [], []
             for row, text in enumerate(batch.column(1)):
-                for _, s in _seeds(text.as_py()):
+                for _, s in _seeds(_words(text.as_py()), used):
                     a, b = _slots(s)
                     maybe = (bits[a >> np.uint64(3)] >> (a & np.uint64(7)).astype(np.uint8)) & 1
                     keep = np.flatnonzero(maybe)
@@ -116,11 +167,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("id"), F.col("text").cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     found = texts.mapInArrow(hits, f"id {id_type}, pos bigint, seed bigint").join(seeds, "seed")
-    masks = F.array(*[F.array(*[F.lit(o) for o in m]) for m in MASKS])
-    proven = F.transform(masks[F.col("mask")], lambda o: o + F.col("item_pos"))
     aligned = found.groupBy("id", "item", "item_words", (F.col("pos") - F.col("item_pos")).alias("diagonal")).agg(
         # Bounded by the item's length and the number of masks.
-        F.size(F.array_distinct(F.flatten(F.collect_set(proven)))).alias("matched")
+        F.size(F.array_distinct(F.flatten(F.collect_set(_proven())))).alias("matched")
     )
     needed = F.least(F.lit(OVERLAP_WORDS), F.ceil(F.col("item_words") * OVERLAP_SHARE))
     return (
