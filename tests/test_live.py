@@ -14,6 +14,7 @@ from tidewise.operators.sessions import sessionize
 from tidewise.operators.window_joins import window_join
 from tidewise.plans import browse, live
 from tidewise.streaming import io, jobs
+from tidewise.streaming.markers import run_marker_watermark
 from tidewise.streaming.timelines import large_state, latest, live_sessions
 from tidewise.streaming.window_gaps import finish_window_gaps, run_window_gaps
 
@@ -111,6 +112,24 @@ def test_late_moves_correct_later_windows(spark, scratch_dir):
     assert got == wanted
 
 
+def test_watermark_moves_with_markers_only(spark, scratch_dir):
+    rng = random.Random(7)
+    lines = [(str(i), START + dt.timedelta(seconds=i + rng.randrange(-20, 20))) for i in range(120)]
+    places = [f"{scratch_dir}/{name}" for name in ("out", "clock", "ck")]
+
+    def run(stream):
+        numbered = stream.select(F.col("key").cast("bigint").alias("n"), "ts")
+        run_available(run_marker_watermark(numbered, "n", "ts", F.col("n") % 3 == 0, *places, {"availableNow": True}))
+
+    in_runs(spark, f"{scratch_dir}/in", [rng.sample(lines[i : i + 40], 40) for i in (0, 40, 80)], run)
+    wanted, mark = {}, None
+    for i, (_, when) in enumerate(lines):
+        late = mark is not None and when <= mark
+        mark = max(filter(None, [mark, when if i % 3 == 0 else None]))
+        wanted[i] = (mark.replace(tzinfo=None), late)
+    assert {r.n: (r.watermark_after, r.late) for r in spark.read.parquet(places[0]).collect()} == wanted
+
+
 @pytest.mark.parametrize("how", ["left", "right", "full"])
 def test_outer_join_flushes_when_input_ends(spark, data_root, scratch_dir, how):
     tables = os.path.join(data_root, "sf0.001")

@@ -97,6 +97,9 @@ JOB_SQL = {
     "trade_drawdown_daily": "trades_drawdown_daily",
     "project_growth_runs": "income_growth_runs",
     "product_sales_publish": "orders_product_sales",
+    "purchase_funnel_daily": "members_purchase_funnel",
+    "member_retention": "members_retention",
+    "trade_watermark_stream": "trades_punctuated_watermark",
     "browse_click_full_stream": "browse_click_full",
     "member_visits_stream": "members_visits",
     "trade_quote_gap_alerts": "trades_quote_gaps",
