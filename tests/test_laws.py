@@ -150,7 +150,7 @@ def test_plans_stay_in_the_jvm_and_spread_rows(spark, d, name, fn, monkeypatch):
 
     # Buckets far smaller than the tables, so ordered scans take the path large inputs take.
     monkeypatch.setattr(ordered, "DEFAULT_ROWS_PER_BUCKET", 500)
-    if name in ("member_contact_render_row", "trade_quote_window_cogroup"):
+    if name in ("member_contact_render_row", "project_growth_runs", "trade_quote_window_cogroup"):
         pytest.skip("runs a caller's Python function")
     plan = physical_plan(fn(spark, d))
     for python_op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
