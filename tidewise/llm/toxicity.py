@@ -278,7 +278,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's toxicity, whether it was held out from learning, and the verdict."""
+    """Every document's toxicity, whether it was held out from learning, and whether it counts as toxic."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, tables_dir, "labels", ["doc_id", "toxic"])
     found = scored(docs, train(docs, labels.where(~held_out())))
