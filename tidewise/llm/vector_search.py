@@ -1,16 +1,19 @@
 """Exact top-k search by inner product, with MaxScore pruning over integer vectors.
 
-Each component of a query is a term. Its highest possible contribution in a block of
-vectors bounds what it can add. The terms with the largest bounds are essential: all
-vectors are scored on them. The others are probed in order of their bounds, and only
-for vectors that could still reach the k-th best score so far. Each task keeps the
-best k per query; these short lists are merged at the end.
+Each component is a term, and its posting list holds that component of every vector.
+A component's highest possible contribution in a block of vectors bounds what it can
+add to a query's score. The terms with the largest bounds are essential: their lists
+are traversed whole. The others are probed in order of their bounds, and only for
+vectors that could still reach the k-th best score so far.
+
+Vectors are dealt into shards and queries into blocks. Each shard meets each block in
+one task of bounded size, which keeps the best k of each query. These short lists are
+merged at the end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +24,31 @@ from tidewise.llm.storage import stored
 from tidewise.sources.tables import read_table
 
 SCALE = 1024
-# Queries of one scan over the vectors: with 64 components, 4 MB to broadcast.
-QUERY_BLOCK = 8192
+# Vectors of a shard and queries of a block, on average: with 64 components, 32 MB each.
+CELL_ROWS = 65536
+# Smaller shards than this aren't worth a task of their own.
 VECTOR_BLOCK = 4096
 PROBES = 8
 
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
+
+def _matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
     """Vectors as int64 rows; shorter ones are filled with zeros."""
-    lengths = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), int(lengths.max(initial=0))), dtype=np.int64)
-    out[np.arange(out.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    rows = pa.concat_arrays(vectors.chunks)
+    lengths = np.diff(rows.offsets.to_numpy())
+    out = np.zeros((len(rows), max(width, int(lengths.max(initial=0)))), dtype=np.int64)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = rows.flatten().to_numpy()
     return out
 
 
 def best_in_block(
-    query: np.ndarray, vectors: np.ndarray, low: np.ndarray, high: np.ndarray, needed: int
+    query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray, needed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``vectors`` that score at least ``needed``, and their scores.
+    """Vectors that score at least ``needed``, and their scores.
 
-    ``low`` and ``high`` are the smallest and largest value of each component.
+    ``postings`` has one row per component, with its value in each vector; ``low`` and
+    ``high`` are the smallest and largest of these values.
     """
     bounds = np.maximum(query * low, query * high)
     order = np.argsort(-bounds, kind="stable")
@@ -49,12 +57,12 @@ def best_in_block(
     # Essential terms: without them, the others could not reach the score.
     essential = max(PROBES, int(np.argmax(rest < max(needed, 1))))
     terms = order[:essential]
-    scores = vectors[:, terms] @ query[terms]
+    scores = query[terms] @ postings[terms]
     rows = np.flatnonzero(scores + rest[min(essential, len(order))] >= needed)
     scores = scores[rows]
     for at in range(essential, len(order), PROBES):
         terms = order[at : at + PROBES]
-        scores = scores + vectors[np.ix_(rows, terms)] @ query[terms]
+        scores = scores + query[terms] @ postings[np.ix_(terms, rows)]
         open_ = scores + rest[min(at + PROBES, len(order))] >= needed
         rows, scores = rows[open_], scores[open_]
     return rows, scores
@@ -72,8 +80,45 @@ def _whole_numbers(vector: str) -> Column:
     return F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * SCALE))
 
 
+def _search_cell(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best vectors of one shard for each query of one block."""
+    best = []
+    if len(vectors) and len(queries):
+        ids, own = queries["id"].to_numpy(), vectors["id"].to_numpy()
+        asked = _matrix(queries["v"])
+        values = _matrix(vectors["v"], asked.shape[1])
+        asked = np.pad(asked, ((0, 0), (0, values.shape[1] - asked.shape[1])))
+        # Doubles are faster, and exact as long as no score can reach 2^53.
+        largest = np.abs(asked.astype(float)).sum(axis=1).max() * np.abs(values.astype(float)).max(initial=0)
+        if largest < 2**52:
+            asked, values = asked.astype(float), values.astype(float)
+        best = [(np.empty(0, dtype=values.dtype), np.empty(0, dtype=np.int64)) for _ in ids]
+        for at in range(0, len(own), VECTOR_BLOCK):
+            names = own[at : at + VECTOR_BLOCK]
+            postings = np.ascontiguousarray(values[at : at + VECTOR_BLOCK].T)
+            low, high = postings.min(axis=1), postings.max(axis=1)
+            for i, query in enumerate(asked):
+                scores, found = best[i]
+                needed = scores[-1] if len(scores) == k else np.iinfo(np.int64).min // 2
+                rows, new = best_in_block(query, postings, low, high, needed)
+                other = names[rows] != ids[i]
+                if other.any():
+                    best[i] = _top(np.concatenate([scores, new[other]]), np.concatenate([found, names[rows][other]]), k)
+    columns = [
+        np.repeat(ids, [len(s) for s, _ in best]) if best else [],
+        np.concatenate([n for _, n in best]) if best else [],
+        np.concatenate([s for s, _ in best]).astype(np.int64) if best else [],
+    ]
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+
+
 def top_k(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` best vectors: ``query_id, rank, vec_id, score``; ties go to the smaller id.
 
@@ -81,7 +126,8 @@ def top_k(
     A vector is no candidate for a query with the same id. Rows with a null id or
     vector, or with a null or non-finite component, take no part. Repeated candidates
     are listed as often as they occur; rows that repeat a query id are one query.
-    A query with fewer than ``k`` candidates gets them all.
+    A query with fewer than ``k`` candidates gets them all. One task compares about
+    ``cell_rows`` vectors with as many queries at most.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -90,47 +136,25 @@ def top_k(
         whole = df.where(F.col(id_col).isNotNull() & x.isNotNull() & finite)
         return whole.select(F.col(id_col).cast("bigint").alias("id"), _whole_numbers(vector_col).alias("v"))
 
-    candidates = usable(vectors)
+    # Rows are dealt by their place, so that repeated ids and vectors spread over all shards.
+    candidates = stored(usable(vectors).withColumn("place", F.monotonically_increasing_id()))
     wanted = stored(usable(queries).groupBy("id").agg(F.min("v").alias("v")))
-    n_blocks = max(1, math.ceil(wanted.count() / QUERY_BLOCK))
-    found = None
-    for block in range(n_blocks):
-        part = wanted.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).toArrow().combine_chunks()
-        shared = vectors.sparkSession.sparkContext.broadcast(
-            (part["id"].to_numpy(), _matrix(part["v"].combine_chunks() if part["v"].num_chunks != 1 else part["v"].chunk(0)))
-        )
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, asked = shared.value
-            best = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)) for _ in ids]
-            for batch in batches:
-                for at in range(0, len(batch), VECTOR_BLOCK):
-                    piece = batch.slice(at, VECTOR_BLOCK)
-                    own, values = piece.column(0).to_numpy(), _matrix(piece.column(1))
-                    width = max(values.shape[1], asked.shape[1])
-                    values = np.pad(values, ((0, 0), (0, width - values.shape[1])))
-                    low, high = values.min(axis=0), values.max(axis=0)
-                    for i, query in enumerate(np.pad(asked, ((0, 0), (0, width - asked.shape[1])))):
-                        scores, names = best[i]
-                        needed = scores[-1] if len(scores) == k else np.iinfo(np.int64).min // 2
-                        rows, new = best_in_block(query, values, low, high, needed)
-                        other = own[rows] != ids[i]
-                        best[i] = _top(
-                            np.concatenate([scores, new[other]]), np.concatenate([names, own[rows][other]]), k
-                        )
-            counts = [len(s) for s, _ in best]
-            if sum(counts):
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(ids, counts)),
-                        pa.array(np.concatenate([n for _, n in best])),
-                        pa.array(np.concatenate([s for s, _ in best])),
-                    ],
-                    ["query_id", "vec_id", "score"],
-                )
-
-        scored = candidates.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-        found = scored if found is None else found.union(scored)
+    size = candidates.count()
+    tasks = min(math.ceil(size / VECTOR_BLOCK), 2 * vectors.sparkSession.sparkContext.defaultParallelism)
+    n_shards = max(1, tasks, math.ceil(size / cell_rows))
+    n_blocks = max(1, math.ceil(wanted.count() / cell_rows))
+
+    def dealt(df: DataFrame, by: str, own: str, parts: int, other: str, copies: int) -> DataFrame:
+        place = F.pmod(F.xxhash64(by), F.lit(parts)).cast("int").alias(own)
+        return df.select("id", "v", place, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
+
+    shards = dealt(candidates, "place", "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
+    blocks = dealt(wanted, "id", "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _search_cell(left, right, k)
+
+    found = shards.cogroup(blocks).applyInArrow(search, _FOUND)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
