@@ -38,6 +38,19 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_texts_around_one_long_passage_equal_brute_force(spark):
+    rng = random.Random(5)
+    passage = words(1, 60)
+    texts = {}
+    for i in range(90):  # about as much of their own as of the passage; every third one has an edited copy
+        text = passage + words(100 + i - (i % 3 == 1), rng.randrange(8, 40) if i % 3 != 1 else 40)
+        text[rng.randrange(len(text))] = f"new{i}"
+        texts[i] = " ".join(text)
+    group, _ = brute_force(texts)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs(spark, texts)).collect()} == group
+    assert 1 < len(set(group.values())) < 90
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     text = " ".join(words(1, 30))
     found = near_duplicates(docs(spark, [(5, text), (5, text), (9, text), (None, text)])).collect()

@@ -10,9 +10,12 @@ pairs, fewer.
 Candidates are confirmed on the full shingle sets. Equal sets are one node from the
 start. Within a bucket of equal keys, every node is first compared with the
 bucket's lowest node only. Nodes that these links have joined need no more work, so
-large groups of copies cost one comparison for each copy. Nodes of one bucket that are
-still in different groups get a longer signature of single bits. Pairs within its
-distance threshold are confirmed as well, so no link between groups is missed.
+large groups of copies cost one comparison for each copy.
+
+Nodes of one bucket that are still in different groups are compared as well if they share
+one of their rarest shingles. Of two sets with 75% in common, the rarest common shingle
+is always among the rarest quarter of both, so no link between groups is missed. Texts
+that only have a widespread passage in common never meet.
 """
 
 from __future__ import annotations
@@ -38,12 +41,6 @@ PERCENT = 75
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 4096
 
-# One-bit values tell how similar two sets are: on average, an eighth of them differ at a
-# similarity of 0.75. More than this number of differing bits has a chance of one in a million there.
-BITS = 2048
-MAX_DISTANCE = 328
-_BIT_FACTORS = mix(np.arange(1000, 1000 + BITS, dtype=np.uint64)) | np.uint64(1)
-
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of 32 hash functions over a non-empty set, as int32."""
@@ -83,19 +80,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
-def _bit_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bit of each of 2048 MinHash values, packed into 64-bit numbers."""
-    for batch in batches:
-        packed = []
-        for shingles in batch.column(1):
-            s = shingles.values.to_numpy().view(np.uint64)
-            low = np.full(BITS, np.iinfo(np.uint64).max, dtype=np.uint64)
-            for i in range(0, len(s), 128):
-                low = np.minimum(low, (s[i : i + 128, None] * _BIT_FACTORS).min(axis=0))
-            packed.append(np.packbits((low >> np.uint64(31)).astype(np.uint8) & 1).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], ["id", "bits"])
-
-
 def _bucket_keys() -> Column:
     """All keys of a signature: for each chunk, its values with one left out."""
     keys = []
@@ -119,6 +103,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(common * 100 >= (F.size("sa") + F.size("sb") - common) * PERCENT).select("a", "b")
 
 
+def _pairs_between_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of one bucket but different groups whose rarest shingles allow a link.
+
+    ``members`` has ``key, id, n, grp``. Each set is ordered by how many members use a
+    shingle, rarest first. Shingles that two sets share beyond their first quarters stand
+    behind the last one that they share there, which bounds what they can have in common.
+    """
+    nodes = stored(members.groupBy("id", "n", "grp").agg(F.collect_set("key").alias("keys")))
+    shingles = stored(sets.join(nodes.select("id"), "id", "left_semi").select("id", F.explode("shingles").alias("s")))
+    ranked = shingles.join(shingles.groupBy("s").agg(F.count("id").alias("uses")), "s").groupBy("id")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("uses", "s"))).alias("ranked"))
+    first = F.expr(f"slice(ranked, 1, CAST(size(ranked) * {100 - PERCENT} DIV 100 AS INT) + 1)")
+    rare = ranked.select("id", F.posexplode(first).alias("place", "r")).where("r.uses > 1")
+    rare = rare.select("id", "r.s", (F.col("place") + 1).alias("place"))
+    rare = stored(rare.join(nodes, "id"))
+
+    # Members of a shingle's largest group meet only the others, never each other.
+    groups = rare.groupBy("s", "grp").agg(F.count("id").alias("size")).groupBy("s")
+    groups = groups.agg(F.max_by("grp", F.struct("size", "grp")).alias("largest"), F.count("grp").alias("groups"))
+    rare = rare.join(groups.where("groups > 1").drop("groups"), "s")
+    rare = rare.withColumn("behind", F.col("n") - F.col("place")).drop("place")
+    other = rare.select("s", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "grp", "keys", "behind")])
+    shared = (
+        rare.where("grp != largest")
+        .join(other, "s")
+        .where((F.col("grp_b") == F.col("largest")) | (F.col("grp") < F.col("grp_b")))
+        .where(_similar_sizes("n", "n_b") & F.arrays_overlap("keys", "keys_b"))
+        .groupBy(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), (F.col("n") + F.col("n_b")).alias("sizes"))
+        .agg((F.count("s") + F.min(F.least("behind", "behind_b"))).alias("most"))
+    )
+    return shared.where(F.col("most") * 100 >= (F.col("sizes") - F.col("most")) * PERCENT).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -159,21 +176,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "key", "id", "n", F.coalesce("component", "id").alias("grp")
     )
     mixed = placed.groupBy("key").agg(F.min("grp").alias("g1"), F.max("grp").alias("g2")).where("g1 < g2")
-    open_members = stored(placed.join(mixed.select("key"), "key"))
-    bits = sets.join(open_members.select("id").distinct(), "id", "left_semi").mapInArrow(
-        _bit_signatures, f"id {id_type}, bits array<bigint>"
-    )
-    own_keys = open_members.groupBy("id").agg(F.collect_set("key").alias("keys"))
-    open_members = stored(open_members.join(stored(bits).join(own_keys, "id"), "id"))
-    other = open_members.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "grp", "bits", "keys")])
-    distance = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITS // 64))
-    rest = (
-        open_members.join(other, "key")
-        .where((F.col("grp") < F.col("grp_b")) & _similar_sizes("n", "n_b") & (distance <= MAX_DISTANCE))
-        # A pair with several common buckets is taken in one of them.
-        .where(F.col("key") == F.array_min(F.array_intersect("keys", "keys_b")))
-        .select(F.col("id").alias("a"), F.col("id_b").alias("b"))
-    )
+    rest = _pairs_between_groups(placed.join(mixed.select("key"), "key"), sets)
     links = links.union(_confirmed(rest, sets))
     copies = known.join(nodes.select("k1", "k2", "n", F.col("id").alias("b")), ["k1", "k2", "n"])
     copies = copies.select(F.col("id").alias("a"), "b").where("a != b")
