@@ -141,3 +141,23 @@ def test_outer_join_flushes_when_input_ends(spark, data_root, scratch_dir, how):
     for _ in range(2):  # a repeated flush changes nothing
         jobs.finish_browse_click(spark, how, out, ck)
     assert rows(spark.read.parquet(out), *browse.PAIR_COLUMNS) == rows(wanted, *browse.PAIR_COLUMNS)
+
+
+def test_busy_user_is_compared_near_in_time_only(spark, scratch_dir):
+    # Made-up messages: one user browses once a minute, and clicks ten seconds after every second browse.
+    def topic(kind: str, seconds: range) -> None:
+        told = [(START + dt.timedelta(hours=8, seconds=s)).strftime("%Y-%m-%d %H:%M:%S") for s in seconds]
+        found = [("t", 0, i, START, f'{{"{kind}_time":"{t}","{kind}_user":"u"}}'.encode()) for i, t in enumerate(told)]
+        spark.createDataFrame(found, "topic string, kpart int, koffset bigint, kts timestamp, value binary").write.parquet(f"{scratch_dir}/{kind}")
+
+    topic("browse", range(0, 18_000, 60))
+    topic("click", range(10, 18_000, 120))
+    topics = [io.read_folder_stream(spark, f"{scratch_dir}/{k}", spark.read.parquet(f"{scratch_dir}/{k}").schema) for k in ("browse", "click")]
+    out, ck = f"{scratch_dir}/pairs", f"{scratch_dir}/ck"
+    run_available(jobs.run_browse_click(*topics, "full", out, ck, {"availableNow": True}))
+    held = spark.read.format("statestore").option("storeName", "left-keyWithIndexToValue").option("batchId", 0).load(ck)
+    # The index counts the rows that a click of the same key is compared with.
+    assert held.agg(F.count("key"), F.max("key.index")).first() == (300, 1)
+    jobs.finish_browse_click(spark, "full", out, ck)
+    found = spark.read.parquet(out)
+    assert (found.count(), found.where("browse_ts IS NOT NULL AND click_ts IS NOT NULL").count()) == (300, 150)
