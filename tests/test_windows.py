@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -6,7 +8,7 @@ from tidewise.operators.lateness import classify_lateness, watermark_trace, wind
 from tidewise.operators.ordered import Bucketing, count_windows, plan_buckets, running_max, sequence_number
 from tidewise.operators.sessions import sessionize
 from tidewise.operators.window_functions import Accumulator, Field, running_totals, window_aggregate, window_apply, window_reduce
-from tidewise.operators.window_joins import window_cogroup, window_join
+from tidewise.operators.window_joins import window_cogroup, window_cogroup_rows, window_join
 from tidewise.operators.windows import pane_sums, window_concat, window_rows, windowed_agg
 
 
@@ -137,3 +139,24 @@ def test_window_join_outcomes(spark):
 
     g = window_cogroup(t, q, keys, "tt", "qt", "3 seconds", co, "n_left long, n_right long")
     assert sum(r.n_left * r.n_right for r in g.collect()) == 5
+
+
+def test_groups_return_more_rows_than_a_task_holds(spark):
+    class Row(int):
+        held = 0
+
+        def __new__(cls):
+            cls.held += 1
+            return super().__new__(cls, cls.held)
+
+        def __del__(self):
+            type(self).held -= 1
+
+    def many(left, right):
+        for _ in range(35_000):
+            yield (Row(),)
+
+    t = spark.createDataFrame([("a", dt.datetime(2025, 3, 3))], "k string, tt timestamp")
+    q = spark.createDataFrame([], "qk string, qt timestamp")
+    found = window_cogroup_rows(t, q, [("k", "qk")], "tt", "qt", "3 seconds", many, "held long")
+    assert found.count() == 35_000 and found.agg({"held": "max"}).first()[0] < 11_000

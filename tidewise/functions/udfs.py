@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+# Rows that a task turns into Python values at a time, and those it collects before it passes them on.
+ROWS_READ = 100
+ROWS_WRITTEN = 10_000
+
 
 def zoned_text_to_instant(pattern: str = "%Y-%m-%d %H:%M:%S", zone: str = "Asia/Shanghai"):
     """A pandas UDF reading local text in ``zone`` as an instant; any failure gives null.
@@ -96,13 +100,24 @@ def flat_map(
 def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Turn each row into any number of rows: ``fn`` gets one row's values and returns tuples of ``schema``.
 
-    Timestamps reach ``fn`` with their zone and are exact to the microsecond.
+    Timestamps reach ``fn`` with their zone and are exact to the microsecond. A task holds few
+    rows as Python values at a time, however many ``fn`` returns.
     """
     out = to_arrow_schema(T.StructType.fromDDL(schema))
 
+    def packed(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], f.type) for i, f in enumerate(out)], schema=out)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
         for batch in batches:
-            found = [row for values in zip(*[c.to_pylist() for c in batch.columns]) for row in fn(*values)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], f.type) for i, f in enumerate(out)], schema=out)
+            for start in range(0, batch.num_rows, ROWS_READ):
+                for values in zip(*[c.to_pylist() for c in batch.slice(start, ROWS_READ).columns]):
+                    for row in fn(*values):
+                        found.append(row)
+                        if len(found) == ROWS_WRITTEN:
+                            yield packed(found)
+                            found = []
+        yield packed(found)
 
     return df.mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewise.functions.times import floor_time
-from tidewise.functions.udfs import flat_map
+from tidewise.functions.udfs import flat_map_rows
 from tidewise.operators.joins import outer_join
 
 _LW = "_wj_left_window"
@@ -80,9 +80,9 @@ def window_cogroup_rows(
 
     Like :func:`window_cogroup`, but with plain rows instead of pandas frames, and many
     groups in each batch sent to Python: the better choice for many small groups. ``fn``
-    returns tuples in the order of ``schema``. A group must fit in memory.
+    returns tuples in the order of ``schema``. Timestamps are local to the session's zone.
+    A group must fit in memory; the rows that ``fn`` yields need not.
     """
-    columns = T.StructType.fromDDL(schema).names
     names = [f"_key_{i}" for i in range(len(keys))]
 
     def side(df: DataFrame, own: Sequence[str], ts: str, here: str, there: DataFrame, other: str) -> DataFrame:
@@ -95,10 +95,16 @@ def window_cogroup_rows(
     )
     groups = both.groupBy(*names, _LW).agg(F.collect_list("l").alias("l"), F.collect_list("r").alias("r"))
 
-    def run(batch: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([row for l, r in zip(batch["l"], batch["r"]) for row in fn(list(l), list(r))], columns=columns)
+    zone = left.sparkSession.conf.get("spark.sql.session.timeZone")
+    times = [[f.name for f in df.schema if isinstance(f.dataType, T.TimestampType)] for df in (left, right)]
 
-    return flat_map(groups.select("l", "r"), run, schema)
+    def local(rows: list[dict], names: list[str]) -> list[dict]:
+        for row in rows:
+            for name in names:
+                row[name] = row[name] and pd.Timestamp(row[name]).tz_convert(zone).tz_localize(None)
+        return rows
+
+    return flat_map_rows(groups.select("l", "r"), lambda l, r: fn(local(l, times[0]), local(r, times[1])), schema)
 
 
 def window_cogroup(
