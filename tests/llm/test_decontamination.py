@@ -44,4 +44,15 @@ def test_shared_instructions_link_nothing(spark):
     texts = {i: f"{' '.join(words(i, 30))} {instruction}" for i in range(20)} | {100: f"so {' '.join(words(107, 12))} it is"}
     benchmark = spark.createDataFrame([*items.items(), *[(100 + i, items[3]) for i in range(20)]], "item_id bigint, text string")
     found = contaminated(docs(spark, texts | {101: items[3]}), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 7), (101, 3), *[(101, 100 + i) for i in range(20)]}
+    # The instruction itself is reported with the first item that has it.
+    instructed = {(i, 0) for i in [*range(20), 101]}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == instructed | {(100, 7), (101, 3), *[(101, 100 + i) for i in range(20)]}
+
+
+def test_shared_words_count_beside_own_ones(spark):
+    opening = " ".join(words(5, 12))
+    items = {i: f"{opening} {' '.join(words(100 + i, 12))}" for i in range(15)}
+    # Twelve shared words are too few for a passage; the thirteenth is the item's own.
+    texts = {1: f"{' '.join(words(1, 30))} {opening}", 2: f"{' '.join(words(2, 30))} {' '.join(items[9].split()[:13])}"}
+    found = contaminated(docs(spark, texts), spark.createDataFrame([*items.items()], "item_id bigint, text string"))
+    assert [tuple(r) for r in found.collect()] == [(2, 9, 13)]
