@@ -6,6 +6,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.helpers import rows
@@ -15,7 +16,7 @@ from tidewise.operators.window_joins import window_join
 from tidewise.plans import browse, live
 from tidewise.streaming import io, jobs
 from tidewise.streaming.markers import run_marker_watermark
-from tidewise.streaming.timelines import large_state, latest, live_sessions
+from tidewise.streaming.timelines import _Sessions, large_state, latest, live_sessions
 from tidewise.streaming.window_gaps import finish_window_gaps, run_window_gaps
 
 START = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
@@ -161,3 +162,24 @@ def test_busy_user_is_compared_near_in_time_only(spark, scratch_dir):
     jobs.finish_browse_click(spark, "full", out, ck)
     found = spark.read.parquet(out)
     assert (found.count(), found.where("browse_ts IS NOT NULL AND click_ts IS NOT NULL").count()) == (300, 150)
+
+
+def test_sessions_of_a_key_leave_in_one_row():
+    class State(dict):
+        """Stands in for the stored state of a key."""
+
+        exists = dict.__len__
+        updateValue = dict.__setitem__
+
+        def update(self, value):
+            self["value"] = value
+
+    class Handle:
+        getMapState = getValueState = staticmethod(lambda *_: State())
+
+    sessions = _Sessions("key", 10, ["n"])
+    sessions.init(Handle())
+    # Rows of a batch come in no order; two of them touch the one at 100.
+    pieces = [Row(key="a", _start=t, _last=t, n=1) for t in (500, 110, 90, 100, 300)]
+    found = list(sessions.handleInputRows(("a",), iter(pieces), None))
+    assert found == [Row(key="a", _changes=[(90, 110, 3), (300, 300, 1), (500, 500, 1)])]
