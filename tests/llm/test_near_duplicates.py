@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+
 from tests.llm.texts import docs, words
 from tidewise.llm.components import components
-from tidewise.llm.near_duplicates import near_duplicates
+from tidewise.llm.near_duplicates import near_duplicates, signature
 from tidewise.llm.words import shingle_set, word_hashes
 
 
@@ -71,3 +73,14 @@ def test_word_hashes_don_t_depend_on_place_or_piece():
     hashes = word_hashes(long)
     assert len(hashes) == 100_002 and set(hashes[:-2]) == {hashes[-1]}
     assert len(shingle_set(b"a b c d e f")) == 2 and len(shingle_set(None)) == 0
+
+
+def test_shingle_sets_are_sorted_and_distinct():
+    found = shingle_set(b"a b c d e f a b c d e f a b c d e")
+    assert len(found) == 6 and list(found) == sorted(set(found.tolist()))
+
+
+def test_signature_of_a_large_set_is_the_smallest_of_its_parts():
+    shingles = np.random.default_rng(1).integers(0, 2**64 - 1, 10_000, dtype=np.uint64)
+    parts = [signature(shingles[i : i + 3_000]).view(np.uint32) for i in range(0, 10_000, 3_000)]
+    assert list(signature(shingles).view(np.uint32)) == list(np.min(parts, axis=0))

op5_near_duplicates: sort shingles to find the distinct ones

Symptom: Near-duplicate search spends most of its Python CPU on the shingle set and signature of each text.
Evidence: Over 0.51 GB, the stage that makes the signatures took 101 of about 285 task seconds. For a text of 500 words, np.unique took 83 microseconds and a sort with a comparison 13; the signature took 61 and, laid out by hash function, 33.
Fix: Shingle sets are sorted and compared with their neighbours, and the signature's minimum runs along memory. Sets and signatures are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 816 -> 817 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 10985 -> 4960 s, shuffle 23.06 -> 23.06 GB, spill 2.09 -> 2.09 GB, read 20.69 -> 20.69 GB, longest task 504 -> 96 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 0.6 GB of input CPU 10909 -> 2907 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 1130 -> 313 s, peak JVM execution memory of a task 454 -> 454 MB.

@@ -49,7 +49,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of 32 hash functions over a non-empty set, as int32."""
     low = np.full(VALUES, np.iinfo(np.uint64).max, dtype=np.uint64)
     for i in range(0, len(shingles), _BLOCK):
-        low = np.minimum(low, (shingles[i : i + _BLOCK, None] * _FACTORS).min(axis=0))
+        low = np.minimum(low, (_FACTORS[:, None] * shingles[i : i + _BLOCK]).min(axis=1))
     return (low >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 

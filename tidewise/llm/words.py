@@ -106,4 +106,7 @@ def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
     words = word_hashes(text or b"")
     if not len(words):
         return words
-    return np.unique(sequence_hashes(words, tuple(range(min(width, len(words))))))
+    found = sequence_hashes(words, tuple(range(min(width, len(words)))))
+    found.sort()
+    # np.unique looks integers up in a hash table first, which takes several times as long for one text.
+    return found[np.append(True, found[1:] != found[:-1])]
