@@ -1,10 +1,12 @@
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.texts import docs, words
 from tidewise.llm.components import components
-from tidewise.llm.near_duplicates import near_duplicates, signature
+from tidewise.llm.near_duplicates import BITS, MAX_DISTANCE, _distance, near_duplicates, signature
 from tidewise.llm.words import shingle_set, word_hashes
 
 
@@ -84,3 +86,18 @@ def test_signature_of_a_large_set_is_the_smallest_of_its_parts():
     shingles = np.random.default_rng(1).integers(0, 2**64 - 1, 10_000, dtype=np.uint64)
     parts = [signature(shingles[i : i + 3_000]).view(np.uint32) for i in range(0, 10_000, 3_000)]
     assert list(signature(shingles).view(np.uint32)) == list(np.min(parts, axis=0))
+
+
+def test_distance_counts_bits_in_code_the_jvm_compiles(spark, capsys):
+    n = BITS // 64
+    sides = [spark.range(2).select("id", F.array(*[F.xxhash64(F.lit(s), F.lit(i)) for i in range(n)]).alias(s)) for s in "ab"]
+    row = sides[0].join(sides[1], "id").select("a", "b", _distance("a", "b").alias("d")).first()
+    assert row.d == sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(row.a, row.b)) > 0
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows its code before it runs
+    try:
+        sides[0].hint("merge").join(sides[1], "id").where(_distance("a", "b") <= MAX_DISTANCE).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # HotSpot only interprets larger methods

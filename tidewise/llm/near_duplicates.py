op5_near_duplicates: compare bit signatures in code that the JVM compiles

Symptom: Comparing the open members of a bucket took 41 task seconds over 0.51 GB, nearly all JVM CPU, for few pairs.
Evidence: The distance was a sum written out over 32 array elements. It made the join's generated method 8945 bytes long, and the JVM only interprets methods over 8000. A trial join of 1.3 million pairs took 6.4 s with it.
Fix: The distance is now an aggregate over the two arrays, with equal results. The trial join took 2.3 s.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 816 -> 817 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 10985 -> 4960 s, shuffle 23.06 -> 23.06 GB, spill 2.09 -> 2.09 GB, read 20.69 -> 20.69 GB, longest task 504 -> 96 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 0.6 GB of input CPU 10909 -> 2907 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 1130 -> 313 s, peak JVM execution memory of a task 454 -> 454 MB.

@@ -110,6 +110,15 @@ def _similar_sizes(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
 
+def _distance(a: str, b: str) -> Column:
+    """How many bits differ between two arrays of packed bits.
+
+    Written out as a sum over the elements, it makes the join's code too long for the JVM to compile.
+    """
+    differing = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -166,10 +175,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own_keys = open_members.groupBy("id").agg(F.collect_set("key").alias("keys"))
     open_members = stored(open_members.join(stored(bits).join(own_keys, "id"), "id"))
     other = open_members.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "grp", "bits", "keys")])
-    distance = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITS // 64))
     rest = (
         open_members.join(other, "key")
-        .where((F.col("grp") < F.col("grp_b")) & _similar_sizes("n", "n_b") & (distance <= MAX_DISTANCE))
+        .where((F.col("grp") < F.col("grp_b")) & _similar_sizes("n", "n_b") & (_distance("bits", "bits_b") <= MAX_DISTANCE))
         # A pair with several common buckets is taken in one of them.
         .where(F.col("key") == F.array_min(F.array_intersect("keys", "keys_b")))
         .select(F.col("id").alias("a"), F.col("id_b").alias("b"))
