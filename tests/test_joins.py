@@ -151,3 +151,40 @@ def test_interval_join_matches_brute_force_with_hot_key(spark):
     assert sorted(r.li for r in semi.collect()) == sorted(matched_l)
     anti = interval_exists(ldf, rdf, [("lk", "rk")], "lt", "rt", "-3 seconds", "12 seconds", negate=True)
     assert anti.count() == len(left) - len(matched_l)
+
+
+@pytest.mark.parametrize("lower,upper", [(0, 20), (-7, 5), (3, 3), (-9, -2)])
+@pytest.mark.parametrize("ends", [(True, True), (False, True), (True, False), (False, False)])
+def test_lone_rows_of_interval_joins_equal_brute_force(spark, lower, upper, ends):
+    rng = random.Random(upper)
+    left, right = [[(rng.choice(["a", "a", "b", None]), rng.choice([None, *range(-60, 60)]), i) for i in range(60)] for _ in range(2)]
+    frames = [
+        spark.createDataFrame(rows, "k string, t int, i int").select(F.col("k").alias(f"{s}k"), F.timestamp_micros("t").alias(f"{s}t"), F.col("i").alias(f"{s}i"))
+        for rows, s in ((left, "l"), (right, "r"))
+    ]
+
+    def pair(x, y):
+        return None not in (*x[:2], *y[:2]) and x[0] == y[0] and (
+            x[1] + lower < y[1] < x[1] + upper or (ends[0] and y[1] == x[1] + lower and (ends[1] or lower < upper)) or (ends[1] and y[1] == x[1] + upper and (ends[0] or lower < upper))
+        )
+
+    wanted = {(x[2], y[2]) for x in left for y in right if pair(x, y)}
+    wanted |= {(x[2], None) for x in left if not any(pair(x, y) for y in right)} | {(None, y[2]) for y in right if not any(pair(x, y) for x in left)}
+    found = interval_join(*frames, [("lk", "rk")], "lt", "rt", lower, upper, "full", *ends).select("li", "ri").collect()
+    assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted
+
+
+def test_lone_rows_need_one_shuffle_of_the_other_side(spark, capsys):
+    left, right = [spark.range(9).select(F.col("id").alias(f"{s}k"), F.timestamp_seconds("id").alias(f"{s}t")) for s in "lr"]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        interval_join(left, right, [("lk", "rk")], "lt", "rt", 0, "20 seconds", "right").explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plan = capsys.readouterr().out
+    assert plan.count("ReusedExchange") == 1
+    assert plan.count("Generate explode") == 1  # only the pairs need copies in several buckets

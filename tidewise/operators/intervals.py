@@ -10,8 +10,8 @@ spread over its time buckets, and adaptive execution can still split a
 bucket that is itself skewed.
 
 Pairs come from an inner join; a preserved side's unmatched rows come from
-an anti join against the other side's distinct ``(key, time)`` points, with
-the copies placed so that the preserved side itself is never duplicated.
+anti joins against the first and last time of the other side in each of a
+key's buckets, so neither side is copied there.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from tidewise.functions.times import MICROS_PER_SECOND, duration_micros
 
 _LB = "_ij_lbucket"
 _RB = "_ij_rbucket"
+_FIRST = "_ij_first"
+_LAST = "_ij_last"
 
 
 def _pairs(on: Sequence[str | tuple[str, str]]) -> list[tuple[str, str]]:
@@ -81,10 +83,9 @@ def interval_join(
     pair. The result has the left columns, then the right columns.
 
     Pairs always come from an inner join, whose skewed partitions adaptive
-    execution can split on either side. Unmatched rows come from an anti
-    join against the other side reduced to its distinct ``(key, time)``
-    points, so a hot key stuck at one instant (a burst of stale copies)
-    costs one row there.
+    execution can split on either side. Unmatched rows come from anti joins
+    against the other side reduced to one row per key and bucket, so a hot
+    key (or a burst of stale copies at one instant) costs few rows there.
     """
     lower_us, upper_us = duration_micros(lower), duration_micros(upper)
     if upper_us < lower_us:
@@ -103,6 +104,32 @@ def interval_join(
             cond = cond & (lf[lk] == rf[rk])
         return cond & _range_cond(lf, rf, left_ts, right_ts, lower_us, upper_us, lower_inclusive, upper_inclusive)
 
+    def lone(rows: DataFrame, keys: list[str], ts: str, other: DataFrame, other_keys: list[str], other_ts: str, first_us: int) -> DataFrame:
+        """The ``rows`` without a partner in ``other``, whose times reach from ``first_us`` after them over the whole range.
+
+        In buckets as wide as the range, a row's partners start in its own bucket or in the one before.
+        If it has any there, the first or the last of that bucket is one.
+        """
+        span = max(upper_us - lower_us, 1)
+
+        def start(micros: Column) -> Column:
+            return micros - F.pmod(micros, F.lit(span))
+
+        ends = other.groupBy(*other_keys, start(F.unix_micros(other_ts) + F.lit(first_us)).alias(_RB)).agg(
+            F.min(other_ts).alias(_FIRST), F.max(other_ts).alias(_LAST)
+        )
+        for back in (0, span):
+            cond = start(F.unix_micros(rows[ts])) - F.lit(back) == ends[_RB]
+            for k, ok in zip(keys, other_keys):
+                cond = cond & (rows[k] == ends[ok])
+            bounds = (lower_us, upper_us, lower_inclusive, upper_inclusive)
+            near = [
+                _range_cond(rows, ends, ts, end, *bounds) if other is right else _range_cond(ends, rows, end, ts, *bounds)
+                for end in (_FIRST, _LAST)
+            ]
+            rows = rows.join(ends, cond & (near[0] | near[1]), "left_anti")
+        return rows
+
     # A left row's range touches at most two right buckets: copy it into both.
     lf = left.withColumn(_LB, _copies(left_ts, width, lower_us, upper_us))
     rf = right.withColumn(_RB, _bucket(right_ts, width))
@@ -110,23 +137,13 @@ def interval_join(
         *[lf[c] for c in left.columns], *[rf[c] for c in right.columns]
     )
     if how in ("left", "full"):
-        points = right.select(*rkeys, right_ts).distinct()
-        rp = points.withColumn(_RB, _copies(right_ts, width, -upper_us, -lower_us))
-        ls = left.withColumn(_LB, _bucket(left_ts, width))
-        lone = ls.join(rp, keyed(ls, rp), "left_anti").select(
-            *[ls[c] for c in left.columns],
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
-        )
-        result = result.unionByName(lone)
+        alone = lone(left, lkeys, left_ts, right, rkeys, right_ts, -upper_us)
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+        result = result.unionByName(alone.select(*left.columns, *nulls))
     if how in ("right", "full"):
-        points = left.select(*lkeys, left_ts).distinct()
-        lp = points.withColumn(_LB, _copies(left_ts, width, lower_us, upper_us))
-        rs = right.withColumn(_RB, _bucket(right_ts, width))
-        lone = rs.join(lp, keyed(lp, rs), "left_anti").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields],
-            *[rs[c] for c in right.columns],
-        )
-        result = result.unionByName(lone)
+        alone = lone(right, rkeys, right_ts, left, lkeys, left_ts, lower_us)
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
+        result = result.unionByName(alone.select(*nulls, *right.columns))
     return result
 
 
